@@ -37,7 +37,7 @@ def trim_space(col: Column) -> Column:
 
 
 @lru_cache(maxsize=1)
-def _accent_table() -> tuple[str, str]:
+def accent_table() -> tuple[str, str]:
     """Latin letters with diacritics and the base letters they fold to.
 
     Built from the Unicode decomposition of the Latin blocks: a letter folds to the
@@ -60,13 +60,13 @@ def _accent_table() -> tuple[str, str]:
 
 def fold_text(col: Column) -> Column:
     """Lower-case text and strip diacritics from Latin letters ('Café' -> 'cafe')."""
-    src, dst = _accent_table()
+    src, dst = accent_table()
     return F.translate(F.lower(col), src, dst)
 
 
 def fold_text_py(text: str) -> str:
     """Python twin of :func:`fold_text`, for tests and small driver-side values."""
-    src, dst = _accent_table()
+    src, dst = accent_table()
     return text.lower().translate(str.maketrans(src, dst))
 
 

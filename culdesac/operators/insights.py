@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from culdesac import schema
 from culdesac.functions.numeric import round_half_even_exact
-
+from culdesac.operators.replay import STATE_SQL_CTE
 
 
 def _turns():
@@ -105,3 +105,38 @@ def repo_insights(state: DataFrame, k: int = schema.TOP_K_REPORT) -> DataFrame:
             "agent_breakdown",
         )
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over ``log_lines``, used to test the reports.
+
+REPO_TOTALS_SQL = STATE_SQL_CTE + """
+SELECT repo, count(*)::BIGINT AS total_dead_ends, coalesce(sum(turns_wasted), 0)::BIGINT AS total_turns_wasted,
+       printf('%.1f', coalesce(avg(turns_wasted), 0))::DOUBLE AS avg_turns_per_dead_end
+FROM state GROUP BY repo
+"""
+
+TOP_APPROACHES_SQL = STATE_SQL_CTE + """, approach_groups AS (
+  SELECT repo, approach, reason, count(*)::BIGINT AS occurrences,
+         coalesce(sum(turns_wasted), 0)::BIGINT AS total_turns_wasted,
+         coalesce(list(DISTINCT path ORDER BY path) FILTER (WHERE path <> ''), []) AS paths
+  FROM state GROUP BY repo, approach, reason
+)
+SELECT repo, rank::INTEGER AS rank, approach, reason, occurrences, total_turns_wasted, paths FROM (
+  SELECT *, row_number() OVER (PARTITION BY repo ORDER BY occurrences DESC, total_turns_wasted DESC,
+                                approach ASC, reason ASC NULLS FIRST) AS rank FROM approach_groups
+) WHERE rank <= 10
+"""
+
+HOT_PATHS_SQL = STATE_SQL_CTE + """, path_groups AS (
+  SELECT repo, path, count(*)::BIGINT AS dead_end_count, coalesce(sum(turns_wasted), 0)::BIGINT AS total_turns_wasted
+  FROM state WHERE path IS NOT NULL GROUP BY repo, path
+)
+SELECT repo, rank::INTEGER AS rank, path, dead_end_count, total_turns_wasted FROM (
+  SELECT *, row_number() OVER (PARTITION BY repo ORDER BY dead_end_count DESC, path ASC) AS rank FROM path_groups
+) WHERE rank <= 10
+"""
+
+AGENT_BREAKDOWN_SQL = STATE_SQL_CTE + """
+SELECT repo, coalesce(agent, 'unknown') AS agent, count(*)::BIGINT AS entries FROM state GROUP BY ALL
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from culdesac import schema
 from culdesac.functions.text import matches_path_prefix
-from culdesac.operators.replay import filter_unresolved
+from culdesac.operators.replay import STATE_SQL_CTE, filter_unresolved
 
 
 def filter_entries(state: DataFrame, repo: str | None = None, agent: str | None = None) -> DataFrame:
@@ -51,3 +51,30 @@ def recent_entries(state: DataFrame, n: int = schema.DEFAULT_LIST_LIMIT) -> Data
     return top.select(
         F.row_number().over(w).cast("int").alias("rank"), "id", "repo", "approach", "created_at"
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over ``log_lines`` and ``resolve_requests``.
+
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+FILTER_ENTRIES_SQL = STATE_SQL_CTE + """
+SELECT * FROM state WHERE repo = 'tesselworks/monorepo'
+"""
+
+# The default prefix 'Services/billing' has no wildcard, so the loose match is a
+# prefix test on ASCII-lower-cased paths.
+FILTER_PATH_PREFIX_SQL = STATE_SQL_CTE + f"""
+SELECT * FROM state
+WHERE starts_with(translate(path, '{_UPPER}', '{_UPPER.lower()}'), 'services/billing')
+"""
+
+GET_ENTRIES_SQL = STATE_SQL_CTE + """
+SELECT r.request_id, s.* FROM resolve_requests r JOIN state s ON s.id = r.entry_id
+"""
+
+RECENT_ENTRIES_SQL = STATE_SQL_CTE + """
+SELECT (row_number() OVER (ORDER BY created_at DESC, id ASC))::INTEGER AS rank, id, repo, approach, created_at
+FROM state WHERE NOT coalesce(resolved, false)
+ORDER BY created_at DESC, id ASC LIMIT 20
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from culdesac import schema
+from culdesac.sources.log import PARSED_LOG_SQL
 
 _ENTRY_FIELDS = (
     "repo", "path", "approach", "reason", "turns_wasted", "agent", "version", "task_id",
@@ -126,3 +127,42 @@ def merge_replay(snapshot_agg: DataFrame, new_log: DataFrame) -> DataFrame:
         F.max_by("m_at", "m_pos").alias("m_at"),
         F.max("m_pos").alias("m_pos"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the ``log_lines`` table, used to test the replay.
+
+
+# The current state as a CTE named ``state``, built on the parsed log.
+STATE_SQL_CTE = PARSED_LOG_SQL + """, last_entry AS (
+  SELECT * FROM parsed_log WHERE kind = 'entry'
+  QUALIFY row_number() OVER (PARTITION BY s_id ORDER BY segment DESC, line_no DESC) = 1
+), marker_rows AS (
+  SELECT s_id, marker_ts, count(*) OVER (PARTITION BY s_id) AS markers,
+         row_number() OVER (PARTITION BY s_id ORDER BY segment DESC, line_no DESC) AS rn
+  FROM parsed_log WHERE kind = 'resolution'
+), last_marker AS (
+  SELECT s_id, marker_ts, markers FROM marker_rows WHERE rn = 1
+), state AS (
+  SELECT e.s_id AS id, e.s_repo AS repo, e.s_path AS path, e.s_approach AS approach, e.s_reason AS reason,
+         e.turns AS turns_wasted, e.s_agent AS agent, e.s_version AS version, e.s_task_id AS task_id,
+         e.created_ts AS created_at,
+         CASE WHEN m.s_id IS NOT NULL THEN true ELSE e.resolved_flag END AS resolved,
+         CASE WHEN m.s_id IS NOT NULL THEN m.marker_ts ELSE e.resolved_ts END AS resolved_at
+  FROM last_entry e LEFT JOIN last_marker m ON e.s_id = m.s_id
+)"""
+
+CURRENT_STATE_SQL = STATE_SQL_CTE + "\nSELECT * FROM state\n"
+
+LATEST_ENTRIES_SQL = STATE_SQL_CTE + """
+SELECT s_id AS id, s_repo AS repo, s_path AS path, s_approach AS approach, s_reason AS reason,
+       turns AS turns_wasted, s_agent AS agent, s_version AS version, s_task_id AS task_id,
+       created_ts AS created_at, resolved_flag AS resolved, resolved_ts AS resolved_at, segment, line_no
+FROM last_entry
+"""
+
+LATEST_RESOLUTIONS_SQL = STATE_SQL_CTE + """
+SELECT s_id AS id, marker_ts AS resolved_at, markers::BIGINT AS markers FROM last_marker
+"""
+
+FILTER_UNRESOLVED_SQL = STATE_SQL_CTE + "\nSELECT * FROM state WHERE NOT coalesce(resolved, false)\n"

@@ -232,3 +232,143 @@ def marker_json(id_col: Column, resolved_at: Column) -> Column:
         ),
         {"ignoreNullFields": "true"},
     )
+
+
+def sql_whitespace() -> str:
+    from culdesac.functions.text import whitespace_chars
+
+    return " || ".join(f"chr({ord(c)})" for c in whitespace_chars())
+
+
+# Reference SQL (DuckDB) for the parsed log: one row per non-blank line with its kind,
+# typed fields and error flag.  Other reference queries build on it as a CTE.
+PARSED_LOG_SQL = f"""
+WITH src AS (
+  SELECT segment, line_no, trim(line, {sql_whitespace()}) AS t FROM log_lines
+), nb AS (
+  SELECT segment, line_no, t, (left(t, 1) = '{{' AND json_valid(t)) AS ok FROM src WHERE t <> ''
+), js AS (
+  SELECT segment, line_no, ok, CASE WHEN ok THEN t::JSON END AS o FROM nb
+), f AS (
+  SELECT segment, line_no, ok, o,
+    json_type(o, '$.id') AS t_id, json_type(o, '$.repo') AS t_repo, json_type(o, '$.path') AS t_path,
+    json_type(o, '$.approach') AS t_approach, json_type(o, '$.reason') AS t_reason,
+    json_type(o, '$.agent') AS t_agent, json_type(o, '$.version') AS t_version,
+    json_type(o, '$.task_id') AS t_task_id, json_type(o, '$.created_at') AS t_created_at,
+    json_type(o, '$.turns_wasted') AS t_turns, json_type(o, '$.resolved') AS t_resolved,
+    json_type(o, '$.resolved_at') AS t_resolved_at, json_type(o, '$._resolved') AS t_mark,
+    json_type(o, '$._resolved_at') AS t_mark_at,
+    json_extract_string(o, '$.turns_wasted') AS x_turns,
+    json_extract_string(o, '$.resolved') AS x_resolved,
+    json_extract_string(o, '$._resolved') AS x_mark
+  FROM js
+), g AS (
+  SELECT *,
+    CASE WHEN t_id = 'VARCHAR' THEN json_extract_string(o, '$.id') END AS s_id,
+    CASE WHEN t_repo = 'VARCHAR' THEN json_extract_string(o, '$.repo') END AS s_repo,
+    CASE WHEN t_path = 'VARCHAR' THEN json_extract_string(o, '$.path') END AS s_path,
+    CASE WHEN t_approach = 'VARCHAR' THEN json_extract_string(o, '$.approach') END AS s_approach,
+    CASE WHEN t_reason = 'VARCHAR' THEN json_extract_string(o, '$.reason') END AS s_reason,
+    CASE WHEN t_agent = 'VARCHAR' THEN json_extract_string(o, '$.agent') END AS s_agent,
+    CASE WHEN t_version = 'VARCHAR' THEN json_extract_string(o, '$.version') END AS s_version,
+    CASE WHEN t_task_id = 'VARCHAR' THEN json_extract_string(o, '$.task_id') END AS s_task_id,
+    CASE WHEN t_created_at = 'VARCHAR' THEN json_extract_string(o, '$.created_at') END AS s_created_at,
+    CASE WHEN t_resolved_at = 'VARCHAR' THEN json_extract_string(o, '$.resolved_at') END AS s_resolved_at,
+    CASE WHEN t_mark_at = 'VARCHAR' THEN json_extract_string(o, '$._resolved_at') END AS s_mark_at,
+    CASE WHEN t_turns IN ('UBIGINT', 'BIGINT') THEN try_cast(x_turns AS BIGINT)
+         WHEN t_turns = 'DOUBLE' AND try_cast(x_turns AS DOUBLE) = floor(try_cast(x_turns AS DOUBLE))
+           THEN try_cast(try_cast(x_turns AS DOUBLE) AS BIGINT)
+         WHEN t_turns = 'VARCHAR' AND regexp_full_match(x_turns, '[0-9]+') THEN try_cast(x_turns AS BIGINT)
+    END AS turns,
+    coalesce(CASE t_mark WHEN 'BOOLEAN' THEN x_mark = 'true'
+         WHEN 'UBIGINT' THEN try_cast(x_mark AS DOUBLE) <> 0 WHEN 'BIGINT' THEN try_cast(x_mark AS DOUBLE) <> 0
+         WHEN 'DOUBLE' THEN try_cast(x_mark AS DOUBLE) <> 0
+         WHEN 'VARCHAR' THEN length(x_mark) > 0
+         WHEN 'ARRAY' THEN json_array_length(o, '$._resolved') > 0
+         WHEN 'OBJECT' THEN len(json_keys(o, '$._resolved')) > 0 ELSE false END, false) AS marker_flag,
+    coalesce(CASE t_resolved WHEN 'BOOLEAN' THEN x_resolved = 'true'
+         WHEN 'UBIGINT' THEN try_cast(x_resolved AS DOUBLE) <> 0 WHEN 'BIGINT' THEN try_cast(x_resolved AS DOUBLE) <> 0
+         WHEN 'DOUBLE' THEN try_cast(x_resolved AS DOUBLE) <> 0
+         WHEN 'VARCHAR' THEN length(x_resolved) > 0
+         WHEN 'ARRAY' THEN json_array_length(o, '$.resolved') > 0
+         WHEN 'OBJECT' THEN len(json_keys(o, '$.resolved')) > 0 ELSE false END, false) AS resolved_flag
+  FROM f
+), h AS (
+  SELECT *,
+    {{iso_created}} AS created_ts, {{iso_resolved}} AS resolved_ts, {{iso_mark}} AS marker_ts
+  FROM g
+), k AS (
+  SELECT *,
+    concat_ws(',',
+      CASE WHEN t_id IS DISTINCT FROM 'VARCHAR' THEN 'id_not_string' END,
+      CASE WHEN t_repo IS DISTINCT FROM 'VARCHAR' THEN 'repo_missing' END,
+      CASE WHEN t_approach IS DISTINCT FROM 'VARCHAR' THEN 'approach_missing' END,
+      CASE WHEN length(s_approach) > 500 THEN 'approach_too_long' END,
+      CASE WHEN length(s_reason) > 1000 THEN 'reason_too_long' END,
+      CASE WHEN created_ts IS NULL THEN 'created_at_invalid' END,
+      CASE WHEN NOT (t_agent IS NULL OR t_agent = 'NULL') AND NOT coalesce(s_agent IN
+        ('claude-code', 'openclaw', 'cursor', 'copilot', 'aider', 'windsurf', 'other'), false) THEN 'agent_unknown' END,
+      CASE WHEN NOT (t_turns IS NULL OR t_turns = 'NULL') AND NOT coalesce(turns >= 1, false) THEN 'turns_invalid' END,
+      CASE WHEN t_path NOT IN ('NULL', 'VARCHAR') THEN 'path_not_string' END,
+      CASE WHEN t_reason NOT IN ('NULL', 'VARCHAR') THEN 'reason_not_string' END,
+      CASE WHEN t_agent NOT IN ('NULL', 'VARCHAR') THEN 'agent_not_string' END,
+      CASE WHEN t_version NOT IN ('NULL', 'VARCHAR') THEN 'version_not_string' END,
+      CASE WHEN t_task_id NOT IN ('NULL', 'VARCHAR') THEN 'task_id_not_string' END
+    ) AS errors
+  FROM h
+), parsed_log AS (
+  SELECT segment, line_no,
+    CASE WHEN NOT ok THEN 'rejected' WHEN marker_flag AND s_id IS NOT NULL THEN 'resolution'
+         WHEN marker_flag THEN 'rejected' WHEN errors = '' THEN 'entry' ELSE 'rejected' END AS kind,
+    CASE WHEN NOT ok THEN 'invalid_json_object' WHEN marker_flag AND s_id IS NULL THEN 'marker_id_missing'
+         WHEN NOT marker_flag AND errors <> '' THEN errors END AS error,
+    s_id, s_repo, s_path, s_approach, s_reason, turns, s_agent, s_version, s_task_id,
+    created_ts, resolved_flag, resolved_ts, marker_ts
+  FROM k
+)"""
+
+
+def _iso_sql(col: str) -> str:
+    """DuckDB expression: ISO-8601 text to a UTC timestamp, NULL when not ISO."""
+    return (
+        f"CASE WHEN regexp_full_match({col}, '\\d{{4}}-\\d{{2}}-\\d{{2}}(?:[T ]\\d{{2}}:\\d{{2}}(?::\\d{{2}}"
+        f"(?:[.,]\\d{{1,9}})?)?(?:[Zz]|[+-]\\d{{2}}(?::?\\d{{2}})?)?)?') THEN timezone('UTC', try_cast("
+        f"CASE WHEN NOT regexp_matches({col}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]') THEN {col} || 'T00:00:00+00:00' "
+        f"WHEN regexp_matches({col}, '[T ]\\d{{2}}:\\d{{2}}.*(?:[Zz]|[+-]\\d{{2}}(?::?\\d{{2}})?)$') "
+        f"THEN replace({col}, ',', '.') ELSE replace({col}, ',', '.') || '+00:00' END AS TIMESTAMPTZ)) END"
+    )
+
+
+PARSED_LOG_SQL = PARSED_LOG_SQL.replace("{iso_created}", _iso_sql("s_created_at")).replace(
+    "{iso_resolved}", _iso_sql("s_resolved_at")
+).replace("{iso_mark}", _iso_sql("s_mark_at"))
+
+# Reference SQL (DuckDB): the parsed log as the read_log query returns it.
+READ_LOG_SQL = PARSED_LOG_SQL + """
+SELECT segment, line_no, kind,
+  CASE WHEN kind IN ('entry', 'resolution') THEN s_id END AS id,
+  CASE WHEN kind = 'entry' THEN s_repo END AS repo, CASE WHEN kind = 'entry' THEN s_path END AS path,
+  CASE WHEN kind = 'entry' THEN s_approach END AS approach, CASE WHEN kind = 'entry' THEN s_reason END AS reason,
+  CASE WHEN kind = 'entry' THEN turns END AS turns_wasted, CASE WHEN kind = 'entry' THEN s_agent END AS agent,
+  CASE WHEN kind = 'entry' THEN s_version END AS version, CASE WHEN kind = 'entry' THEN s_task_id END AS task_id,
+  CASE WHEN kind = 'entry' THEN created_ts END AS created_at,
+  CASE WHEN kind = 'entry' THEN resolved_flag WHEN kind = 'resolution' THEN true END AS resolved,
+  CASE WHEN kind = 'entry' THEN resolved_ts WHEN kind = 'resolution' THEN marker_ts END AS resolved_at,
+  error
+FROM parsed_log
+"""
+
+# Reference SQL (DuckDB): the status-line count of non-marker lines.
+COUNT_LOG_ENTRIES_SQL = PARSED_LOG_SQL.split("), f AS (")[0].replace(
+    "WITH src AS", "WITH src AS"
+) + """), m AS (
+  SELECT ok, CASE WHEN ok THEN json_type(o, '$._resolved') END AS t_mark,
+         CASE WHEN ok THEN json_extract_string(o, '$._resolved') END AS x_mark, o FROM js
+)
+SELECT count(*) FILTER (WHERE NOT coalesce(CASE t_mark WHEN 'BOOLEAN' THEN x_mark = 'true'
+    WHEN 'UBIGINT' THEN try_cast(x_mark AS DOUBLE) <> 0 WHEN 'BIGINT' THEN try_cast(x_mark AS DOUBLE) <> 0
+    WHEN 'DOUBLE' THEN try_cast(x_mark AS DOUBLE) <> 0 WHEN 'VARCHAR' THEN length(x_mark) > 0
+    WHEN 'ARRAY' THEN json_array_length(o, '$._resolved') > 0
+    WHEN 'OBJECT' THEN len(json_keys(o, '$._resolved')) > 0 ELSE false END, false))::BIGINT AS entry_lines
+FROM m
+"""
