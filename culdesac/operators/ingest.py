@@ -15,7 +15,7 @@ from culdesac import schema
 from culdesac.functions import json_values as J
 from culdesac.functions.text import trim_space
 from culdesac.operators.replay import current_state
-from culdesac.sources.log import entry_json, marker_json, parse_log
+from culdesac.sources.log import entry_json, marker_json, parse_log, sql_whitespace
 from culdesac.sources.store import LogStore, folder_committed, new_batch_id
 
 # Remote URL forms: the last two path segments after ':' or '/', without '.git'.
@@ -241,3 +241,29 @@ def import_seed(payload_lines: DataFrame, store: LogStore, job: str = "import")
         F.count_if("accepted").cast("bigint").alias("accepted"),
         F.count_if(~F.col("accepted")).cast("bigint").alias("rejected"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over ``log_requests``.
+
+_REPO_SQL = f"""coalesce(nullif(repo_arg, ''), nullif(configured_repo, ''),
+    nullif(regexp_extract(trim(remote_url, {sql_whitespace()}), '{REMOTE_REPO_PATTERN}', 1), ''),
+    regexp_extract(work_dir, '([^/]*)/*$', 1))"""
+
+ASSIGN_REPO_SQL = f"SELECT request_id, {_REPO_SQL} AS repo FROM log_requests\n"
+
+VALIDATE_ENTRIES_SQL = f"""
+WITH r AS (SELECT *, {_REPO_SQL} AS assigned FROM log_requests),
+e AS (
+  SELECT request_id, list_filter([
+    CASE WHEN agent IS NOT NULL AND agent NOT IN
+      ('claude-code', 'openclaw', 'cursor', 'copilot', 'aider', 'windsurf', 'other') THEN 'agent_unknown' END,
+    CASE WHEN approach IS NULL THEN 'approach_missing' END,
+    CASE WHEN length(approach) > 500 THEN 'approach_too_long' END,
+    CASE WHEN length(reason) > 1000 THEN 'reason_too_long' END,
+    CASE WHEN coalesce(assigned, '') = '' THEN 'repo_missing' END,
+    CASE WHEN turns_wasted IS NOT NULL AND turns_wasted < 1 THEN 'turns_below_1' END
+  ], lambda x: x IS NOT NULL) AS errors FROM r
+)
+SELECT request_id, len(errors) = 0 AS valid, errors FROM e
+"""

@@ -358,17 +358,11 @@ SELECT segment, line_no, kind,
 FROM parsed_log
 """
 
+# CTE ``entry_count``: the status-line count, appended to the parsed-log CTEs.  Every
+# non-blank line that is not a JSON object with a truthy ``_resolved`` counts.
+ENTRY_COUNT_SQL_CTE = """, entry_count AS (
+  SELECT count(*) FILTER (WHERE NOT marker_flag)::BIGINT AS entry_lines FROM g
+)"""
+
 # Reference SQL (DuckDB): the status-line count of non-marker lines.
-COUNT_LOG_ENTRIES_SQL = PARSED_LOG_SQL.split("), f AS (")[0].replace(
-    "WITH src AS", "WITH src AS"
-) + """), m AS (
-  SELECT ok, CASE WHEN ok THEN json_type(o, '$._resolved') END AS t_mark,
-         CASE WHEN ok THEN json_extract_string(o, '$._resolved') END AS x_mark, o FROM js
-)
-SELECT count(*) FILTER (WHERE NOT coalesce(CASE t_mark WHEN 'BOOLEAN' THEN x_mark = 'true'
-    WHEN 'UBIGINT' THEN try_cast(x_mark AS DOUBLE) <> 0 WHEN 'BIGINT' THEN try_cast(x_mark AS DOUBLE) <> 0
-    WHEN 'DOUBLE' THEN try_cast(x_mark AS DOUBLE) <> 0 WHEN 'VARCHAR' THEN length(x_mark) > 0
-    WHEN 'ARRAY' THEN json_array_length(o, '$._resolved') > 0
-    WHEN 'OBJECT' THEN len(json_keys(o, '$._resolved')) > 0 ELSE false END, false))::BIGINT AS entry_lines
-FROM m
-"""
+COUNT_LOG_ENTRIES_SQL = PARSED_LOG_SQL + ENTRY_COUNT_SQL_CTE + "\nSELECT entry_lines FROM entry_count\n"
