@@ -40,6 +40,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return load(spark, folder, name)
 
 
+def load_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table whose rows carry heavy per-row work, spread over all cores."""
+    return load(spark, folder, name, spread_out=True)
+
+
 def new_store(spark: SparkSession, folder: str, job: str) -> LogStore:
     """A fresh log store over the given log table, appending under the shared folder."""
     return LogStore(spark, work_folder(spark, job), [table_path(folder, "log_lines")])
