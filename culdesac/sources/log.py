@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,8 +62,6 @@ def read_jsonl_segments(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_row"),
         F.regexp_replace("value", "\r$", "").alias("line"),
     )
-    from pyspark.sql import Window
-
     order = Window.partitionBy("segment").orderBy("_block", "_row")
     return raw.select("segment", F.row_number().over(order).cast("bigint").alias("line_no"), "line")
 

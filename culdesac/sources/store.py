@@ -21,7 +21,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from culdesac import schema
 from culdesac.sources.log import read_log_tables
 
 
@@ -117,5 +116,3 @@ def _safe(name: str) -> str:
     """A folder name for a segment name (keeps it readable, drops path separators)."""
     return name.replace("/", "_").replace("\\", "_") or "_"
 
-
-EMPTY_LOG_DDL = schema.LOG_LINES_DDL
