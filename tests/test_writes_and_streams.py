@@ -33,7 +33,8 @@ def _store(spark, base_texts):
 
 def test_ingest_appends_once_and_replays(spark):
     store = _store(spark, [entry("old")])
-    # The approach holds U+2028, which must survive the write and the replay.
+    # Made-up write requests; the approach holds U+2028, which must survive the write
+    # and the replay.
     reqs = spark.createDataFrame([
         (1, None, "o/r", None, None, "/w/r", "src/a.py", "raising the timeout", None, 3, "cursor", None, None),
         (2, None, None, None, "git@host:o/x.git", "/w/x", None, "ok", None, None, None, None, None),
