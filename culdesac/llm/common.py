@@ -41,7 +41,7 @@ def text_or_empty(df: DataFrame) -> Column:
 
 
 def map_rows(df: DataFrame, rows: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """``mapInArrow`` over batches of at most ``ROWS`` rows, so that long texts don't add up."""
+    """``mapInArrow`` over batches of a few megabytes, so that long texts don't add up."""
     def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return rows(part for batch in batches for part in slices(batch))
 
@@ -59,18 +59,17 @@ def slices(batch: pa.RecordBatch, most_bytes: int = 8 << 20) -> Iterator[pa.Reco
     yield from slices(batch.slice(half), most_bytes)
 
 
-def numbered(df: DataFrame, by: list[str], row: list[str], name: str, rows: int, amount: Column | None = None) -> DataFrame:
+def numbered(df: DataFrame, by: list[str], row: list[str], name: str, size: Column, amount: Column | None = None) -> DataFrame:
     """Number the rows of each group from 0, or sum ``amount`` over the rows before each.
 
     The order is a fixed random one, by a hash of the columns ``row``.  No group is held
-    by one task: its rows are dealt into slices by the leading bits of that hash, each
+    by one task: its rows are dealt into slices by some bits of that hash, each
     slice is numbered alone, and totals of the slices give where each one starts.
-    ``rows`` is the number of rows in all, from which the number of slices follows.
+    ``size`` is the number of rows in a row's group; a slice has about a thousand of them.
     """
-    pieces = max(1, rows // 20_000)
     amount = F.lit(1).cast("long") if amount is None else amount
     order = F.xxhash64(*[F.col(c) for c in row])
-    df = df.withColumns({"_order": order, "_amount": amount}).withColumn("_slice", F.pmod(F.shiftrightunsigned("_order", 20), F.lit(pieces)))
+    df = df.withColumns({"_order": order, "_amount": amount}).withColumn("_slice", F.pmod(F.shiftrightunsigned("_order", 20), F.ceil(size / 1000)))
     totals = df.groupBy(*by, "_slice").agg(F.sum("_amount").alias("_total"))
     before = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select(*by, "_slice", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_start"))

@@ -61,10 +61,9 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[Path, fl
     at = [f"level_{i}" for i in range(len(names))]
     held = {tuple(r[:-2]): (r[-2], r[-1]) for r in rows.groupBy(*at).agg(F.sum("tokens"), F.count("*")).collect()}
     wanted = budgets({k: v[0] for k, v in held.items()}, weights, sum(v[0] for v in held.values()) if total is None else total, epochs)
-    spark = docs.sparkSession
-    plan = [(*leaf, int(budget // held[leaf][0]), int(budget % held[leaf][0])) for leaf, budget in wanted.items()] if held else []
-    plan = spark.createDataFrame(plan, ", ".join([*[f"{c} string" for c in at], "whole int", "rest long"]))
-    ordered = numbered(rows, at, ["mark", *keep], "before", sum(v[1] for v in held.values()), F.col("tokens"))
-    same = [ordered[c].eqNullSafe(plan[c]) for c in at]
-    copies = plan["whole"] + (F.col("before") + F.col("tokens") <= plan["rest"]).cast("int")
-    return ordered.join(plan, same).select(*[ordered[c] for c in keep], *[ordered[c].alias(n) for c, n in zip(at, names, strict=True)], "tokens", copies.alias("copies"))
+    plan = [(*leaf, held[leaf][1], int(budget // held[leaf][0]), int(budget % held[leaf][0])) for leaf, budget in wanted.items()]
+    plan = docs.sparkSession.createDataFrame(plan, ", ".join([*[f"leaf_{i} string" for i in range(len(names))], "size long, whole int, rest long"]))
+    planned = rows.join(plan, [rows[f"level_{i}"].eqNullSafe(plan[f"leaf_{i}"]) for i in range(len(names))])
+    ordered = numbered(planned, at, ["mark", *keep], "before", F.col("size"), F.col("tokens"))
+    copies = F.col("whole") + (F.col("before") + F.col("tokens") <= F.col("rest")).cast("int")
+    return ordered.select(*keep, *[F.col(c).alias(n) for c, n in zip(at, names, strict=True)], "tokens", copies.alias("copies"))

@@ -90,7 +90,8 @@ def pack(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, capacity: int =
     spark = docs.sparkSession
     cut = stored(pieces(docs, tokenizer, end_id, capacity), "pieces")
     lengths = {r["length"]: r["count"] for r in cut.groupBy("length").count().collect()}
-    ranked = numbered(cut, ["length"], ["doc_id", "piece", "ids_crc32"], "rank", sum(lengths.values()))
+    alike = F.broadcast(spark.createDataFrame(list(lengths.items()), "length long, alike long"))  # at most ``capacity`` rows
+    ranked = numbered(cut.join(alike, "length"), ["length"], ["doc_id", "piece", "ids_crc32"], "rank", F.col("alike"))
     runs = spark.createDataFrame(best_fit(lengths, capacity), "length long, rank long, n long, sequence long, each long, offset long")
     # Long runs are cut so that no task lists the places of more than a million pieces.
     some = F.lit(1_000_000) - F.lit(1_000_000) % F.col("each")

@@ -105,4 +105,4 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 17) -> DataFra
     # The first rows of a block go to shard 0, those after them to shard 1, and so on.
     shard = F.aggregate("counts", F.struct(F.col("at").alias("left"), F.lit(0).alias("shard")), lambda s, c: F.struct((s["left"] - c).alias("left"), (s["shard"] + (s["left"] >= c).cast("int") * (s["left"] >= 0).cast("int")).alias("shard")), lambda s: s["shard"])
     sent = permuted.join(matrix, "block").select("doc_id", "size", "text_crc32", shard.alias("shard"))
-    return numbered(sent, ["shard"], ["doc_id", "text_crc32"], "slot", n)
+    return numbered(sent, ["shard"], ["doc_id", "text_crc32"], "slot", F.lit(n // shards + 1))
