@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from culdesac.llm.common import map_rows, stored, text_or_empty
 from culdesac.llm.windows import halvings, window_names
 
-#: Texts travel to their candidates compressed.
+#: Words of a text whose windows are named at once.
 _WORDS_AT_ONCE = 1 << 20
 
 
 def _packed(docs: DataFrame) -> DataFrame:
+    """Compressed texts, which are moved to their candidates in that form."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdCompressor(level=1)
         for batch in batches:
@@ -30,6 +31,10 @@ def _unpack(packed: pa.Scalar) -> bytes:
     return zstandard.decompress(packed.as_py())
 
 
+def _runs(packed: list[int]) -> Iterator[tuple[int, int]]:
+    return (divmod(run, 1 << 32) for run in packed)
+
+
 def _windows(words: list[bytes], window: int, length: int, open_at: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """``(names, first, n)``: for runs of windows, the name of the part of ``length`` words they share.
 
@@ -51,7 +56,10 @@ def _windows(words: list[bytes], window: int, length: int, open_at: np.ndarray |
 
 
 def _parts(texts: DataFrame, window: int, length: int) -> DataFrame:
-    """``(doc_id, name, first, n)`` for the windows still open in each text."""
+    """``(doc_id, name, run)`` for the windows still open in each text.
+
+    ``run`` is the first of some neighbouring windows times 2**32, plus how many they are.
+    """
     has_open = "open" in texts.columns
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,20 +73,20 @@ def _parts(texts: DataFrame, window: int, length: int) -> DataFrame:
                 open_at = None
                 if own is not None:
                     open_at = np.zeros(len(words), bool)
-                    for run in own:
-                        open_at[run["first"] : run["first"] + run["n"]] = True
+                    for first, n in _runs(own):
+                        open_at[first : first + n] = True
                 for part in _windows(words, window, length, open_at):
                     found.append(part)
                     ids.append(pa.repeat(pa.scalar(doc_id, pa.int64()), len(part[0])))
             if found:
                 names, first, n = (np.concatenate(x) for x in zip(*found, strict=True))
-                yield pa.RecordBatch.from_arrays([pa.concat_arrays(ids), pa.array(names.view(np.int64)), pa.array(first.astype(np.int32)), pa.array(n.astype(np.int32))], ["doc_id", "name", "first", "n"])
+                yield pa.RecordBatch.from_arrays([pa.concat_arrays(ids), pa.array(names.view(np.int64)), pa.array(first << 32 | n)], ["doc_id", "name", "run"])
 
-    return map_rows(texts, rows, "doc_id long, name long, first int, n int")
+    return map_rows(texts, rows, "doc_id long, name long, run long")
 
 
 def repeated_windows(docs: DataFrame, window: int, shortest: int = 18) -> DataFrame:
-    """``(doc_id, runs)``: runs of windows of ``window`` words that also start elsewhere.
+    """``(doc_id, open)``: runs of windows of ``window`` words that also start elsewhere.
 
     Starts with parts of at least ``shortest`` words.  Only windows whose part is repeated are looked at again with parts
     of twice that length, and so on up to the whole window or until none is left.
@@ -91,7 +99,7 @@ def repeated_windows(docs: DataFrame, window: int, shortest: int = 18) -> DataFr
     for length in lengths:
         parts = stored(_parts(texts, window, length), f"parts-of-{length}-words")
         repeated = stored(parts.groupBy("name").count().where("count > 1").select("name"), "repeated-parts")
-        runs = parts.join(repeated, "name").groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("open"))
+        runs = parts.join(repeated, "name").groupBy("doc_id").agg(F.collect_list("run").alias("open"))
         if length < window:
             packed = _packed(docs)
             texts = packed.join(runs, packed["doc_id"].eqNullSafe(runs["doc_id"])).select(packed["doc_id"], "packed", "open")
@@ -117,10 +125,10 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
                 words = _unpack(text).split()
                 if runs:
                     edges = np.zeros(len(words) + 1, np.int64)
-                    for run in runs:
-                        if run["first"] < len(words):
-                            edges[run["first"]] += 1
-                            edges[min(run["first"] + run["n"] + window - 1, len(words))] -= 1
+                    for first, n in _runs(runs):
+                        if first < len(words):
+                            edges[first] += 1
+                            edges[min(first + n + window - 1, len(words))] -= 1
                     stay = np.flatnonzero(np.cumsum(edges[:-1]) == 0)
                     counts.append((len(words), len(words) - len(stay)))
                     words = [words[i] for i in stay.tolist()]
