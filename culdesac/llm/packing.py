@@ -21,7 +21,7 @@ def pieces(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, capacity: int
         encoder, end, wide = tokenizer.encoder(), np.array([end_id], dtype="<u4").tobytes(), 4 * capacity
         for batch in batches:
             out = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode_all(batch["text"].to_pylist()), strict=True):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), map(encoder.encode, batch["text"].to_pylist()), strict=True):
                 ids += end
                 out += [(doc_id, at // wide, at // 4, len(part := ids[at : at + wide]) // 4, zlib.crc32(part)) for at in range(0, len(ids), wide)]
             columns = zip(*out, strict=True)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from culdesac.llm.common import map_rows, text_or_empty
 from culdesac.llm.tokens import TokenizerFile
 
-FILE_SCHEMA = "doc_id long, block int, block_start long, ids array<int>"
+FILE_SCHEMA = "doc_id long, block int, block_start long, n_tokens int, ids array<int>"
 
 
 def write_token_files(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, path: str, blocks: int | None = None) -> None:
@@ -26,7 +26,7 @@ def write_token_files(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, pa
 
     Documents are dealt into ranges of ascending ``doc_id``, one file each; rows without
     an id come first, and rows that share an id follow one another by text.  Each row
-    also has its range (``block``) and the ids before it there (``block_start``).  A null
+    also has its range (``block``), the ids before it there (``block_start``) and their number.  A null
     text is an empty one: it has the end id only.  Other columns are ignored.
     """
     blocks = blocks or max(1, docs.sparkSession.sparkContext.defaultParallelism, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -35,12 +35,13 @@ def write_token_files(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, pa
         encoder, block, before = tokenizer.encoder(), TaskContext.get().partitionId(), 0
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
-            ids = [x + end for x in encoder.encode_all(batch["text"].to_pylist())]
+            ids = [x + end for x in map(encoder.encode, batch["text"].to_pylist())]
             bounds = np.cumsum([0, *[len(x) // 4 for x in ids]])
             values = pa.array(np.frombuffer(b"".join(ids), dtype="<i4"))
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(np.full(len(ids), block, np.int32)), pa.array(bounds[:-1] + before), lists], ["doc_id", "block", "block_start", "ids"]
+                [batch["doc_id"], pa.array(np.full(len(ids), block, np.int32)), pa.array(bounds[:-1] + before), pa.array(np.diff(bounds).astype(np.int32)), lists],
+                ["doc_id", "block", "block_start", "n_tokens", "ids"],
             )
             before += int(bounds[-1])
 
@@ -70,7 +71,7 @@ def token_index(files: DataFrame) -> DataFrame:
 
     rows = map_rows(files, digest, "doc_id long, block int, block_start long, n_tokens long, ids_crc32 long")
     # One row for each file: its size, then the sizes of the files before it.
-    ends = files.groupBy("block").agg(F.sum(F.size("ids").cast("long")).alias("size"))
+    ends = files.groupBy("block").agg(F.sum("n_tokens").alias("size"))
     before = F.sum("size").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
     starts = ends.select("block", F.coalesce(before, F.lit(0)).alias("before"))
     return rows.join(F.broadcast(starts), "block").select(

@@ -8,14 +8,12 @@ from functools import lru_cache
 
 #: Words a worker remembers; beyond that it starts again, which bounds its memory.
 REMEMBERED = 1_500_000
-#: A space that other white space stands before and after, where a tokenizer may join them.
-_RUN = re.compile(r"\s (?:\s|$)")
-_BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _MARKS = r"!-/:-@\[-`{-~"
-#: A word, the marks after it, a lone line break, or else all up to the next space.
+_SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+#: A word, the marks after it, a lone line break, or else white space with all up to the next.
 _PIECES = re.compile(
-    rf" ?[{_LETTERS}]++(?=[\s{_MARKS}]|\Z)|(?<=[{_LETTERS}])[{_MARKS}]++(?=[ \n]|\Z)|(?<=\S)\n(?=\S)|\s*[^ ]+|\s+", re.DOTALL
+    rf" ?[{_LETTERS}]++(?=[{_SPACES}{_MARKS}]|\Z)|(?<=[{_LETTERS}])[{_MARKS}]++(?=[ \n]|\Z)|(?<=[^{_SPACES}])\n(?=[^{_SPACES}])|[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+"
 )
 
 
@@ -53,20 +51,22 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, bytes] = {}
+        self.ids = _Pieces(self.tokenizer).__getitem__
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as the bytes of unsigned little-endian 32-bit numbers."""
-        return self.encode_all([text])[0]
-
-    def encode_all(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text; new words of all the texts are encoded together."""
-        pieces = [_BEFORE_SPACE.split(text) if _RUN.search(text) else _PIECES.findall(text) for text in texts]
-        words = set().union(*pieces)
-        new = list(words - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, list(words)
-        for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[piece] = array("I", encoding.ids).tobytes()
-        known = self.known.__getitem__
-        return [b"".join(map(known, own)) for own in pieces]
+        return b"".join(map(self.ids, _PIECES.findall(text)))
+
+
+class _Pieces(dict):
+    """The ids of each piece seen so far; a new one is encoded when it is asked for."""
+
+    def __init__(self, tokenizer) -> None:
+        super().__init__()
+        self.encode = tokenizer.encode_batch_fast
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        ids = self[piece] = array("I", self.encode([piece], add_special_tokens=False)[0].ids).tobytes()
+        return ids

@@ -14,6 +14,8 @@ from culdesac.llm.common import text_or_empty
 
 #: Words are hashed to so many terms; the table of their draws has a fixed size.
 TERMS = 1 << 15
+#: Stands for a missing document id while rows are in order.
+_NO_ID = -(1 << 63)
 
 
 def draws(spark: SparkSession, places: int) -> DataFrame:
@@ -65,8 +67,8 @@ def neighbour_fingerprints(docs: DataFrame, places: int = 32, part: float = 0.25
     Texts move once, to ranges of ids; the first row of each range is also sent to the range before it, so that each
     row's successor is at hand.
     """
-    key = F.coalesce(docs["doc_id"].cast("long"), F.lit(-(1 << 63)))
-    rows = docs.select(key.alias("id"), docs["doc_id"].cast("long").alias("doc_id"), text_or_empty(docs).alias("text"))
+    key = F.coalesce(docs["doc_id"].cast("long"), F.lit(_NO_ID))
+    rows = docs.select(key.alias("id"), text_or_empty(docs).alias("text"))
     n, first = rows.agg(F.count("*"), F.min("id")).first()
     ranges = min(4096, n // 500 + 1)
     cuts = rows.agg(F.percentile_approx("id", [i / ranges for i in range(1, ranges)], F.lit(40_000))).first()[0] if ranges > 1 else []
@@ -76,18 +78,19 @@ def neighbour_fingerprints(docs: DataFrame, places: int = 32, part: float = 0.25
     guest = lambda where, kind: F.struct(where.alias("range"), F.lit(kind).alias("guest"))
     sent = F.array_compact(F.array(guest(own, 0), F.when(F.array_contains(bounds, F.col("id")), guest(own - 1, 1)), F.when(F.col("id") == F.lit(first), guest(F.lit(len(starts)), 2))))
     order = Window.partitionBy("range").orderBy("guest", "id", F.xxhash64("text"), "text")
-    dealt = rows.select("*", F.explode(sent).alias("sent")).select("sent.*", "id", "doc_id", "text")
+    dealt = rows.select("*", F.explode(sent).alias("sent")).select("sent.*", "id", "text")
     following = F.coalesce(F.lead("text").over(order), F.lit(""))
-    dealt = dealt.select("range", "guest", "doc_id", "text", following.alias("following"), F.row_number().over(order).alias("row"))
+    dealt = dealt.select("range", "guest", "id", "text", following.alias("following"), F.row_number().over(order).alias("row"))
     length = F.char_length("text")
     given = F.floor(length * F.lit(part)).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), length - given), F.substring("following", F.lit(1), given))
-    dealt = dealt.select("range", "guest", "row", "doc_id", length.cast("long").alias("n_chars"), "text", edited.alias("edited_text"))
+    dealt = dealt.select("range", "guest", "row", "id", length.cast("long").alias("n_chars"), "text", edited.alias("edited_text"))
+    # Both uses of ``dealt`` need the same columns below its window, so Spark moves the texts once.
     both = dealt.select("range", "row", F.explode(F.array(F.struct(F.lit(0).alias("edit"), "text"), F.struct(F.lit(1).alias("edit"), F.col("edited_text").alias("text")))).alias("x")).select("range", "row", "x.*")
     samples = _samples(both, ["range", "row", "edit"], places)
     pairs = samples.groupBy("range", "row").agg(*[F.max(F.when(F.col("edit") == i, F.struct("samples")))["samples"].alias(c) for i, c in enumerate(("own", "edited"))])
-    about = dealt.select("range", "guest", "row", "doc_id", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"))
+    about = dealt.select("range", "guest", "row", "id", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"))
     found = about.join(pairs, ["range", "row"], "left")
     ahead = F.lead("own").over(Window.partitionBy("range").orderBy("row"))
     found = found.withColumn("next", ahead).where("guest = 0")
-    return found.select("doc_id", "n_chars", "edited_sha256", written(F.col("own")).alias("fingerprint"), written(F.col("edited")).alias("edited_fingerprint"), likeness(F.col("own"), F.col("edited")).alias("near_edited"), likeness(F.col("own"), F.col("next")).alias("near_next"))
+    return found.select(F.nullif("id", F.lit(_NO_ID)).alias("doc_id"), "n_chars", "edited_sha256", written(F.col("own")).alias("fingerprint"), written(F.col("edited")).alias("edited_fingerprint"), likeness(F.col("own"), F.col("edited")).alias("near_edited"), likeness(F.col("own"), F.col("next")).alias("near_next"))

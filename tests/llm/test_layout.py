@@ -30,8 +30,8 @@ def test_texts_encode_as_the_library_does(name):
     encoder, r = TokenizerFile.named(name).encoder(), np.random.default_rng(3)
     parts = ["a", "word", "É", "ő", "я", "中", "1", "²", "½", "'s", "'", " ", " ", "  ", "\n", "\t", "\r\n", ".", ",", "!!", "_", "́", " ", "\x1c", "ª", "I'M", "Σ", "İ", "🙂", "<|endoftext|>"]
     texts = ["", *("".join(r.choice(parts, r.integers(1, 10))) for _ in range(3000))]
-    for text, ids in zip(texts, encoder.encode_all(texts), strict=True):
-        assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
+    for text in texts:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
 def test_token_files_round_trip(spark, table, rows, unique, tokenizer, tmp_path):
