@@ -61,13 +61,15 @@ def accent_table() -> tuple[str, str]:
 def fold_text(col: Column) -> Column:
     """Lower-case text and strip diacritics from Latin letters ('Café' -> 'cafe')."""
     src, dst = accent_table()
-    return F.translate(F.lower(col), src, dst)
+    # Accents go first: lower-casing turns 'İ' into two characters, one of which isn't a letter.
+    return F.translate(F.lower(F.translate(col, src, dst)), src, dst)
 
 
 def fold_text_py(text: str) -> str:
     """Python twin of :func:`fold_text`, for tests and small driver-side values."""
     src, dst = accent_table()
-    return text.lower().translate(str.maketrans(src, dst))
+    table = str.maketrans(src, dst)
+    return text.translate(table).lower().translate(table)
 
 
 def tokens(col: Column) -> Column:

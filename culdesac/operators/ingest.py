@@ -18,9 +18,6 @@ from culdesac.operators.replay import current_state
 from culdesac.sources.log import entry_json, marker_json, parse_log, sql_whitespace
 from culdesac.sources.store import LogStore, folder_committed, new_batch_id
 
-# Remote URL forms: the last two path segments after ':' or '/', without '.git'.
-REMOTE_REPO_PATTERN = r"[:/]([^/]+/[^/]+?)(?:\.git)?$"
-
 INGEST_LEDGER_DDL = (
     "request_id bigint, accepted boolean, errors array<string>, id string, repo string, "
     "created_at timestamp, segment string"
@@ -32,11 +29,21 @@ def _non_empty(c: Column) -> Column:
     return F.when(F.coalesce(c, F.lit("")) != "", c)
 
 
+def _last_two_segments(url: Column) -> Column:
+    """``owner/name`` at the end of a remote URL, without a final '.git'.
+
+    NULL unless something separates the owner from what stands before it."""
+    bare = F.when(url.endswith(".git"), F.left(url, F.length(url) - 4)).otherwise(url)
+    parts = F.split(F.translate(bare, ":", "/"), "/")
+    owner, name = F.get(parts, F.size(parts) - 2), F.get(parts, F.size(parts) - 1)
+    return F.when((F.size(parts) > 2) & (owner != "") & (name != ""), F.concat_ws("/", owner, name))
+
+
 def assign_repo(requests: DataFrame) -> DataFrame:
     """Add ``repo``: the explicit value, else the configured default, else the last two
     segments of the remote URL without '.git', else the last folder of the working
     directory.  Values are used as written."""
-    remote = F.regexp_extract(trim_space(F.col("remote_url")), REMOTE_REPO_PATTERN, 1)
+    remote = _last_two_segments(trim_space(F.col("remote_url")))
     dir_name = F.regexp_extract(F.col("work_dir"), r"([^/]*)/*$", 1)
     repo = F.coalesce(_non_empty(F.col("repo_arg")), _non_empty(F.col("configured_repo")), _non_empty(remote), dir_name)
     return requests.withColumn("repo", repo)
@@ -124,21 +131,11 @@ def ingest_log_requests(requests: DataFrame, store: LogStore, job: str = "ingest
             F.when(F.col("valid"), F.lit(segment)).alias("segment"),
         )
         written = store.write_ledger(job, batch, rows)
-        _check_new_ids(written, store)
         store.quarantine(job, batch, written.where(~F.col("accepted")).join(full.drop("repo"), "request_id"))
         write(segment, written)
     return store.ledger(job, INGEST_LEDGER_DDL).drop("segment")
 
 
-def _check_new_ids(written: DataFrame, store: LogStore) -> None:
-    """Fail loudly if a new id already exists in the log (random 128-bit ids make this
-    practically impossible; the check keeps replay from silently merging two entries)."""
-    new_ids = written.where("accepted").select("id")
-    log_ids = parse_log(store.lines()).where(F.col("id").isNotNull()).select("id")
-    if not new_ids.join(log_ids, "id", "left_semi").isEmpty():
-        raise RuntimeError("a stamped id collides with an existing log id; re-run the job")
-
-
 def resolve_entries(requests: DataFrame, store: LogStore, job: str = "resolve") -> DataFrame:
     """Append one marker per resolve request whose id (as stored) is a current entry.
 
@@ -247,7 +244,8 @@ def import_seed(payload_lines: DataFrame, store: LogStore, job: str = "import")
 # Reference SQL (DuckDB) over ``log_requests``.
 
 _REPO_SQL = f"""coalesce(nullif(repo_arg, ''), nullif(configured_repo, ''),
-    nullif(regexp_extract(trim(remote_url, {sql_whitespace()}), '{REMOTE_REPO_PATTERN}', 1), ''),
+    list_transform([string_split(translate(regexp_replace(trim(remote_url, {sql_whitespace()}), '[.]git$', ''), ':', '/'), '/')],
+      lambda p: CASE WHEN len(p) > 2 AND p[-1] <> '' AND p[-2] <> '' THEN p[-2] || '/' || p[-1] END)[1],
     regexp_extract(work_dir, '([^/]*)/*$', 1))"""
 
 ASSIGN_REPO_SQL = f"SELECT request_id, {_REPO_SQL} AS repo FROM log_requests\n"

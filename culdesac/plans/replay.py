@@ -10,6 +10,7 @@ from culdesac.operators import lookup, replay
 from culdesac.plans import tables
 from culdesac.session import work_folder
 from culdesac.sources import log as logsrc
+from culdesac.sources.snapshots import read_pointer, write_pointer
 
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,8 +42,8 @@ def materialize_state(spark: SparkSession, folder: str, out: str | None = None)
     """Rebuild the state snapshot from the whole log; one row with its row count.
 
     The snapshot replaces any earlier one at ``out`` as a whole: it is written to a
-    new folder and the folder name is then recorded in ``CURRENT`` (a one-row table
-    overwritten last), so readers follow ``CURRENT`` and never see a mix.  Rejected
+    new folder, which a new pointer then names; readers follow the newest pointer and
+    never see a mix.  Rejected
     lines are written beside it, with their reasons.
     """
     out = out or work_folder(spark, "state")
@@ -52,20 +53,19 @@ def materialize_state(spark: SparkSession, folder: str, out: str | None = None)
 def write_snapshot(spark: SparkSession, log: DataFrame, out: str) -> DataFrame:
     version = work_folder(spark, "v").rsplit("/", 1)[-1]
     target = f"{out}/snapshots/{version}"
-    replay.current_state(log).repartition("repo").sortWithinPartitions("repo", "path").write.mode(
+    replay.current_state(log).repartitionByRange("repo", "path", "id").sortWithinPartitions("repo", "path").write.mode(
         "overwrite"
     ).parquet(target)
     log.where(F.col("kind") == "rejected").select("segment", "line_no", "error").write.mode("overwrite").parquet(
         f"{out}/rejects/{version}"
     )
-    spark.createDataFrame([(target,)], "snapshot string").write.mode("overwrite").parquet(f"{out}/CURRENT")
+    write_pointer(spark, out, target)
     return read_snapshot(spark, out).agg(F.count(F.lit(1)).alias("state_rows"))
 
 
 def read_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    """The state snapshot that ``CURRENT`` under ``out`` points to."""
-    target = spark.read.parquet(f"{out}/CURRENT").first()["snapshot"]
-    return spark.read.parquet(target)
+    """The state snapshot that the newest pointer under ``out`` names."""
+    return spark.read.parquet(read_pointer(spark, out)["version"])
 
 
 def filter_unresolved(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,10 @@ from pyspark.sql import functions as F
 
 from culdesac.sources.log import read_log_tables
 
+#: What stands between the base log's last segment name and the counter of appended segments.
+APPENDED = "~a"
+COUNTER_DIGITS = 12
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -73,9 +77,13 @@ class LogStore:
         return row["m"] or ""
 
     def new_segment_name(self, tag: str) -> str:
-        """A segment name that sorts after every existing one: the current last name
-        extended with '~' (which sorts after letters and digits) and ``tag``."""
-        return f"{self.last_segment()}~{tag}"
+        """A segment name that sorts after every existing one.
+
+        The first append extends the log's last name with '~', which sorts after letters and digits, a counter
+        and ``tag``; later ones keep that beginning and count on, so names don't grow."""
+        before, mark, own = self.last_segment().rpartition(APPENDED)
+        number = int(own[:COUNTER_DIGITS]) + 1 if mark else 1
+        return f"{before if mark else own}{APPENDED}{number:0{COUNTER_DIGITS}d}-{tag}"
 
     # -- writing ---------------------------------------------------------------
 
