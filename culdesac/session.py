@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed around.  AQE re-plans joins and coalesces shuffle
 # partitions at run time; the session time zone only affects how times are printed.
@@ -61,3 +61,14 @@ def work_folder(spark: SparkSession, job: str) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
     root = root.removeprefix("file:")
     return os.path.join(root, "culdesac", job, uuid.uuid4().hex[:12])
+
+
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once under the shared folder and read back.
+
+    For results that a job uses several times: they are computed once, and a lost
+    executor doesn't bring their whole lineage back.
+    """
+    path = work_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
