@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from culdesac import schema
-from culdesac.operators import lookup, replay
+from culdesac.operators import history, lookup, replay
 from culdesac.plans import tables
-from culdesac.session import work_folder
+from culdesac.session import saved, work_folder
 from culdesac.sources import log as logsrc
 from culdesac.sources.snapshots import read_pointer, write_pointer
 
@@ -33,6 +33,11 @@ def latest_resolutions(spark: SparkSession, folder: str) -> DataFrame:
     return replay.latest_resolutions(tables.parsed_log(spark, folder))
 
 
+def entry_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every revision of every entry, what it changed and whether the entry was resolved."""
+    return history.entry_history(saved(tables.parsed_log(spark, folder), "parsed-log"))
+
+
 def current_state(spark: SparkSession, folder: str) -> DataFrame:
     """The whole log replayed into one row per entry id, sticky markers applied."""
     return tables.state(spark, folder)

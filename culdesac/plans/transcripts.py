@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from culdesac.operators import transcripts as tr
 from culdesac.plans import tables
@@ -30,3 +31,9 @@ def seed_from_transcripts(spark: SparkSession, folder: str, out: str | None = No
 def reentry_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each session's turns that edit a path already logged as a dead end."""
     return tr.reentry_rate(_turns(spark, folder), tables.state(spark, folder))
+
+
+def path_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which files and folders are traps: the share of sessions there that gave an approach up."""
+    turns = tables.load_spread(spark, folder, "session_turns").withColumn("task_id", F.lit(None).cast("string"))
+    return tr.path_failure_rates(turns)
