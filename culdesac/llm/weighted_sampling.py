@@ -78,7 +78,8 @@ def neighbour_fingerprints(docs: DataFrame, places: int = 32, part: float = 0.25
     guest = lambda where, kind: F.struct(where.alias("range"), F.lit(kind).alias("guest"))
     sent = F.array_compact(F.array(guest(own, 0), F.when(F.array_contains(bounds, F.col("id")), guest(own - 1, 1)), F.when(F.col("id") == F.lit(first), guest(F.lit(len(starts)), 2))))
     order = Window.partitionBy("range").orderBy("guest", "id", F.xxhash64("text"), "text")
-    dealt = rows.select("*", F.explode(sent).alias("sent")).select("sent.*", "id", "text")
+    # A task for about every range keeps the words that it counts in memory.
+    dealt = rows.select("*", F.explode(sent).alias("sent")).select("sent.*", "id", "text").repartition(len(starts) + 1, "range")
     following = F.coalesce(F.lead("text").over(order), F.lit(""))
     dealt = dealt.select("range", "guest", "id", "text", following.alias("following"), F.row_number().over(order).alias("row"))
     length = F.char_length("text")
