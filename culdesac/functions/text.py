@@ -65,13 +65,6 @@ def fold_text(col: Column) -> Column:
     return F.translate(F.lower(F.translate(col, src, dst)), src, dst)
 
 
-def fold_text_py(text: str) -> str:
-    """Python twin of :func:`fold_text`, for tests and small driver-side values."""
-    src, dst = accent_table()
-    table = str.maketrans(src, dst)
-    return text.translate(table).lower().translate(table)
-
-
 def tokens(col: Column) -> Column:
     """Array of search tokens of a text column; NULL text gives an empty array."""
     return F.regexp_extract_all(fold_text(F.coalesce(col, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
@@ -123,21 +116,6 @@ def matches_path_prefix(path: Column, prefix: Column) -> Column:
     return no_filter | F.coalesce(hit, F.lit(False))
 
 
-def literal_prefix(prefix: Column) -> Column:
-    """The part of a loose prefix pattern before its first wildcard, ASCII-case-folded."""
-    return fold_ascii_case(F.regexp_extract(prefix, r"^([^_%]*)", 1))
-
-
-def n_grams(col: Column, n: int) -> Column:
-    """Distinct character n-grams of a string (the whole string when it is shorter)."""
-    length = F.length(col)
-    grams = F.transform(
-        F.sequence(F.lit(1), F.greatest(length - n + 1, F.lit(1))),
-        lambda i: F.substring(col, i, n),
-    )
-    return F.array_distinct(grams)
-
-
 def preview(col: Column, size: int = 80) -> Column:
     """The first ``size`` characters of a text."""
     return F.substring(col, 1, size)
