@@ -43,7 +43,7 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix(docs: DataFrame) -> DataFrame:
     """Copies of each document for a corpus of the same size with the weights of ``MIX``."""
-    return mixing.mix(docs, {"domain": kind(docs), "lang": docs["lang"], "source": docs["source"]}, MIX)
+    return mixing.mix(docs, {"domain": kind(docs), "lang": docs["lang"], "source": docs["source"]}, MIX, hand_on=True)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

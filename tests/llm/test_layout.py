@@ -138,3 +138,35 @@ def test_mix_takes_whole_epochs_and_a_prefix(table, rows):
     for leaf, budget in mixing.budgets(held, {("en",): 3, (None,): 0.1}, 60_000, 5).items():
         assert budget - longest[leaf] - 1 <= taken[leaf] <= budget
     assert mixing.mix(docs.where("false"), {"lang": docs["lang"]}, {}).collect() == []
+
+
+def test_mix_goes_on_after_documents_that_do_not_fit(spark):
+    # Made-up sizes: one document outweighs all others of its source.
+    sizes = [("a", 100 + i % 7) for i in range(2500)] + [("a", 1_000_000), ("b", 900_000)] + [("b", 50)] * 40 + [("c", 70)] * 9000
+    docs = spark.createDataFrame([(i, str(i), s, n) for i, (s, n) in enumerate(sizes)], "doc_id long, text string, source string, n long")
+    for hand_on in (False, True):
+        found = mixing.mix(docs, {"source": docs["source"]}, {}, total=600_000, epochs=1, tokens=docs["n"], hand_on=hand_on).collect()
+        taken = Counter()
+        for r in found:
+            taken[r["source"]] += r["tokens"] * r["copies"]
+        # The source b has only 2,000 tokens in documents that fit; the others can share what it lacks.
+        each = 299_000 if hand_on else 200_000
+        assert len(found) == len(sizes) and taken["b"] == 2000
+        assert min(each, sum(n for _, n in sizes[:2500])) - 110 < taken["a"] <= each
+        assert taken["c"] > (598_000 - taken["a"] if hand_on else each) - 220
+
+
+def test_ranges_take_every_document_that_fits_in_order(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK", 16)
+    r = np.random.default_rng(6)
+    sizes = {leaf: [int(x) for x in r.pareto(0.7, 300) * 10 + 1] for leaf in range(4)}
+    placed = spark.createDataFrame([(leaf, i, n) for leaf, all_sizes in sizes.items() for i, n in enumerate(all_sizes)], "leaf int, place long, tokens long")
+    rests = {0: 0, 1: 700, 2: 4000, 3: sum(sizes[3]) - 1}
+    for leaf, (left, ranges) in mixing.taken_ranges(placed, rests).items():
+        expected, rest = [], rests[leaf]
+        for i, n in enumerate(sizes[leaf]):
+            if n <= rest:
+                expected.append(i)
+                rest -= n
+        assert left == rest
+        assert [i for i, n in enumerate(sizes[leaf]) if any(a <= i < b and n <= most for a, b, most in ranges)] == expected
