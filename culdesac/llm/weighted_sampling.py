@@ -7,41 +7,30 @@ weights of their terms over the sum of the larger ones.
 """
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from culdesac.llm.common import text_or_empty
 
-#: Words are hashed to so many terms; the table of their draws has a fixed size.
-TERMS = 1 << 15
 #: Stands for a missing document id while rows are in order.
 _NO_ID = -(1 << 63)
 
 
-def draws(spark: SparkSession, places: int) -> DataFrame:
-    """For each term its gamma step, shift and logarithm of a gamma variable for each place."""
-    def uniform(place: Column, which: int) -> Column:
-        return (F.shiftrightunsigned(F.xxhash64("id", place, F.lit(which)), 11) + 1) / F.lit(float((1 << 53) + 1))
+def sample(word: Column, weight: Column, place: int) -> Column:
+    """What the term with the hash ``word`` draws for a place of the fingerprint, at the logarithm ``weight``."""
+    def uniform(which: int) -> Column:
+        return (F.shiftrightunsigned(F.xxhash64(word, F.lit(place), F.lit(which)), 11) + 1) / F.lit(float((1 << 53) + 1))
 
-    def each(draw) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.lit(places - 1)), draw)
-
-    gamma = lambda place, which: -F.log(uniform(place, which) * uniform(place, which + 1))
-    return spark.range(TERMS).select(
-        F.col("id").cast("int").alias("term"), each(lambda p: gamma(p, 0)).alias("step"), each(lambda p: uniform(p, 2)).alias("shift"), each(lambda p: F.log(gamma(p, 3))).alias("level")
-    )
+    step, shift, level = -F.log(uniform(0) * uniform(1)), uniform(2), F.log(-F.log(uniform(3) * uniform(4)))
+    return level - step * (F.floor(weight / step + shift) - shift + 1)
 
 
 def _samples(texts: DataFrame, key: list[str], places: int) -> DataFrame:
     """``(*key, samples)`` for each text with a word; ``texts`` must be partitioned by part of the key."""
     words = texts.select(*key, F.explode(F.split("text", "[\\x20\\x09-\\x0D]+")).alias("word")).where("word <> ''")
-    weights = words.groupBy(*key, F.pmod(F.xxhash64("word"), F.lit(TERMS)).cast("int").alias("term")).agg(F.log(F.count("*")).alias("weight"))
-    drawn = weights.join(F.broadcast(draws(texts.sparkSession, places)), "term")
-    least = []
-    for i in range(places):
-        step, shift = F.get("step", F.lit(i)), F.get("shift", F.lit(i))
-        least.append(F.min(F.get("level", F.lit(i)) - step * (F.floor(F.col("weight") / step + shift) - shift + 1)).alias(f"s{i}"))
-    return drawn.groupBy(*key).agg(*least).select(*key, F.array(*[f"s{i}" for i in range(places)]).alias("samples"))
+    weights = words.groupBy(*key, F.xxhash64("word").alias("term")).agg(F.log(F.count("*")).alias("weight"))
+    least = [F.min(sample(F.col("term"), F.col("weight"), i)).alias(f"s{i}") for i in range(places)]
+    return weights.groupBy(*key).agg(*least).select(*key, F.array(*[f"s{i}" for i in range(places)]).alias("samples"))
 
 
 def likeness(a: Column, b: Column) -> Column:

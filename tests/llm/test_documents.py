@@ -122,6 +122,13 @@ def test_weighted_fingerprints(table, unique):
     assert len(found) == len(unique)
 
 
+def test_long_texts_without_a_common_word_are_not_alike(table):
+    # Made-up words, numbered on through both texts.
+    texts = [" ".join(f"w{i}" for i in range(start, start + 50_000)) for start in (0, 50_000)]
+    found = weighted_sampling.neighbour_fingerprints(table([(i, t, "en", "s", 1, None, None) for i, t in enumerate(texts)]), places=64).collect()
+    assert [r["near_next"] for r in found] == [0, 0]
+
+
 def test_quality_of_held_out_documents(spark, table, unique):
     # Made-up labels: texts that hold marks are bad.
     good = lambda i: i % 3 > 0
