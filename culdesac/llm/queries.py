@@ -4,7 +4,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from culdesac.llm import exact_dedup, language, mixing, packing, quality, repeats, sharding, simhash, token_files, weighted_sampling
+from culdesac.llm import clustering, exact_dedup, language, mixing, packing, quality, repeats, sharding, simhash, token_files, weighted_sampling
 from culdesac.llm.common import documents, new_folder, text_or_empty
 from culdesac.llm.tokens import TokenizerFile
 
@@ -89,3 +89,10 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 35 words that occur again."""
     left = repeats.remove_repeats(documents(spark, folder), window=35)
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 40 centroids for each embedding, after five rounds."""
+    found = clustering.cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), "embedding", clusters=40, rounds=5, seed=2)
+    hashed = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", hashed.alias("centroid_sha256"))

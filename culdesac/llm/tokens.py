@@ -4,7 +4,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 #: Words a worker remembers; beyond that it starts again, which bounds its memory.
 REMEMBERED = 1_500_000
@@ -57,6 +57,15 @@ class Encoder:
         """The ids of ``text`` as the bytes of unsigned little-endian 32-bit numbers."""
         return b"".join(map(self.ids, _PIECES.findall(text)))
 
+    def decode(self, ids: list[list[int]]) -> list[str]:
+        """The text of each list of ids."""
+        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+
+    @cached_property
+    def free_id(self) -> int:
+        """The first id that the tokenizer doesn't use, nor any after it."""
+        return max(self.tokenizer.get_vocab().values()) + 1
+
 
 class _Pieces(dict):
     """The ids of each piece seen so far; a new one is encoded when it is asked for."""
