@@ -46,7 +46,7 @@ def _search(vectors: DataFrame, anchors: DataFrame, trees: int, k: int, same_lab
                 for start in range(0, part.num_rows, _AT_ONCE):
                     yield tree.answer(part.slice(start, _AT_ONCE), k, same_label)
 
-    both = dealt.union(asked).repartition(trees, "tree").sortWithinPartitions("tree", F.col("windows").isNotNull())
+    both = dealt.union(asked).repartitionById(trees, "tree").sortWithinPartitions("tree", F.col("windows").isNotNull())
     found = both.mapInArrow(rows, _FOUND)
     best = Window.partitionBy("anchor", "positive").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
