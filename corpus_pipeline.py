@@ -16,26 +16,27 @@ from culdesac.llm.tokens import TokenizerFile
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop what the quality classifier rejects."""
-    scored = quality.score(docs, queries.quality_network(spark, docs, folder), docs.columns)
-    return scored.where("score >= 0.3").select(*docs.columns)
+    rows = docs.select("text", F.struct("*").alias("row"))  # as one column, so that no name can clash
+    return quality.score(rows, queries.quality_network(spark, docs, folder), ["row"]).where("score >= 0.3").select("row.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return docs.join(exact_dedup.exact_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(exact_dedup.exact_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs["*"])
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies."""
     copies = simhash.near_duplicates(docs, shingle=3, distance=3).where("doc_id <> component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs["*"])
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Give kinds of text, languages and sources their shares; a document may then occur several times."""
-    copies = queries.mix(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    copies = queries.mix(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    taken = rows.join(copies, rows["doc_id"].eqNullSafe(copies["doc_id"]))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
