@@ -1,13 +1,15 @@
 """JSON and time expressions for the log and the request tables.
 
-Lines are parsed into Spark's VARIANT type with ``try_parse_json``, which is strict JSON:
-single quotes, NaN and other extensions give NULL.  Type checks read the variant's own
+Lines are parsed into Spark's VARIANT type with ``try_parse_json``, which is strict JSON.
+Objects that it refuses for a NaN, an infinity or a repeated key are read a second way.  Type checks read the variant's own
 type with ``schema_of_variant``, so a JSON number and a JSON string stay distinguishable.
 All of it runs on the JVM.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,20 +24,36 @@ _HAS_OFFSET_PATTERN = r"[T ]\d{2}:\d{2}.*(?:[Zz]|[+-]\d{2}(?::?\d{2})?)$"
 ISO_OUTPUT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
 
-def parse_object(text: Column) -> Column:
+def parse_object(text: Column, keys: Sequence[str]) -> Column:
     """Parse text that must be exactly one JSON object; anything else gives NULL.
 
     ``try_parse_json`` stops after the first complete value, so the text is parsed
     inside an array, ``[text]``: text after the object then fails the parse, unless it
     starts with ',' (the array gets a second element) or ']' (caught by a second
     parse inside an object, run only for such lines).  The object is element 0.
+    An object with repeated keys or with NaN, Infinity or -Infinity as numbers has at least ``keys``.
     """
     in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     single = in_array.isNotNull() & F.try_variant_get(in_array, "$[1]", "variant").isNull()
     closes_then_bracket = text.rlike(r"\}\s*\]")
     in_object = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
     whole = single & F.when(closes_then_bracket, in_object.isNotNull()).otherwise(F.lit(True))
-    return F.when(F.startswith(text, F.lit("{")) & whole, F.try_variant_get(in_array, "$[0]", "variant"))
+    strict = F.when(whole, F.try_variant_get(in_array, "$[0]", "variant"))
+    return F.when(F.startswith(text, F.lit("{")), F.coalesce(strict, _lenient_object(text, keys)))
+
+
+def _lenient_object(text: Column, keys: Sequence[str]) -> Column:
+    """The values of ``keys`` in an object that may hold repeated keys, whose last value counts, and NaN or infinities.
+
+    ``from_json`` accepts both but doesn't mind what follows a value, so the text is read inside two kinds of brackets: nothing
+    but white space can follow the object and close both.
+    """
+    names = {"columnNameOfCorruptRecord": "bad", "allowSingleQuotes": "false"}
+    fields = "struct<" + ", ".join(f"`{k}`: variant" for k in keys) + ">"
+    in_array = F.from_json(F.concat(F.lit('{"x":['), text, F.lit("]}")), f"x array<{fields}>, bad string", names)
+    in_object = F.from_json(F.concat(F.lit('{"x":{"y":'), text, F.lit("}}")), f"x struct<y: {fields}>, bad string", names)
+    whole = in_array["bad"].isNull() & in_object["bad"].isNull() & (F.size(in_array["x"]) == 1)
+    return F.when(whole, F.call_function("to_variant_object", in_array["x"][0]))
 
 
 def field(obj: Column, key: str) -> Column:

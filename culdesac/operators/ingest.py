@@ -1,9 +1,9 @@
 """Writes: choose the repo, validate, stamp, append entries; append resolution markers.
 
 Validation and stamping are narrow projections.  Appends go through a
-:class:`~culdesac.sources.store.LogStore`: each run records its batch in a ledger
-first (ids and times are fixed once written) and then writes one new log segment
-from that ledger, so a run repeated after a stop appends nothing twice.
+:class:`~culdesac.sources.store.LogStore`: each run first records what it decided, log lines
+included, and then writes one new segment from there, so a run repeated after a stop
+neither loses nor repeats anything.
 """
 
 from __future__ import annotations
@@ -14,15 +14,9 @@ from pyspark.sql import functions as F
 from culdesac import schema
 from culdesac.functions import json_values as J
 from culdesac.functions.text import trim_space
-from culdesac.operators.replay import current_state
-from culdesac.sources.log import entry_json, marker_json, parse_log, sql_whitespace
-from culdesac.sources.store import LogStore, folder_committed, new_batch_id
-
-INGEST_LEDGER_DDL = (
-    "request_id bigint, accepted boolean, errors array<string>, id string, repo string, "
-    "created_at timestamp, segment string"
-)
-RESOLVE_LEDGER_DDL = "request_id bigint, entry_id string, found boolean, resolved_at timestamp, segment string"
+from culdesac.sources.log import entry_json, marker_json, sql_whitespace
+from culdesac.sources.snapshots import registry_state
+from culdesac.sources.store import LogStore
 
 
 def _non_empty(c: Column) -> Column:
@@ -84,107 +78,117 @@ def stamp_entries(valid: DataFrame) -> DataFrame:
     )
 
 
-def _payload_lines(rows: DataFrame, order: str) -> DataFrame:
-    """``(line_no, line)`` log lines of stamped, accepted rows."""
-    return rows.select(F.col(order).cast("bigint").alias("line_no"), entry_json().alias("line"))
+def stamps(requests: DataFrame, store: LogStore, job: str = "stamp") -> DataFrame:
+    """``(request_id, id, created_at, resolved)`` of the valid log requests, drawn once and kept in ``store``.
+
+    Stamping doesn't write to the log.  Requests stamped by an earlier run keep their ids and times."""
+    def decide(new: DataFrame) -> DataFrame:
+        nothing = F.lit(None).cast("string")
+        return stamp_entries(new).select(
+            "key", "place", F.lit(True).alias("accepted"), "errors", "id", "repo", F.col("created_at").alias("at"),
+            nothing.alias("line"), nothing.alias("input"),
+        )
+
+    ledger = store.append(job, _keyed(validate_entries(requests)).where("valid"), decide)
+    return ledger.select(F.col("place").alias("request_id"), "id", F.col("at").alias("created_at"), F.lit(False).alias("resolved"))
+
 
+def _decided(checked: DataFrame, given: list[str]) -> DataFrame:
+    """Ledger rows of payloads with ``key``, ``place`` and ``errors``; valid ones get their stamps and their log line.
 
-def _pending(requests: DataFrame, ledger: DataFrame, key: str = "request_id") -> DataFrame:
-    return requests.join(ledger.select(key), key, "left_anti")
+    ``given`` names the columns that are kept of a rejected payload."""
+    valid = F.size("errors") == 0
+    stamped = stamp_entries(checked.withColumn("accepted", valid))
+    line = F.when(F.col("accepted"), entry_json())
+    return stamped.select(
+        "key", "place", "accepted", "errors", F.when(F.col("accepted"), F.col("id")).alias("id"), "repo",
+        F.when(F.col("accepted"), F.col("created_at")).alias("at"), line.alias("line"),
+        F.when(~F.col("accepted"), F.to_json(F.struct(*given))).alias("input"),
+    )
 
 
-def _repair_segments(store: LogStore, ledger: DataFrame, write) -> None:
-    """Rewrite the segment of every committed ledger batch whose segment is missing."""
-    names = [r["segment"] for r in ledger.select("segment").where(F.col("segment").isNotNull()).distinct().collect()]
-    for name in names:
-        if not folder_committed(store.spark, store.segment_path(name)):
-            write(name, ledger.where(F.col("segment") == name))
+def _keyed(requests: DataFrame) -> DataFrame:
+    return requests.withColumns({"key": F.col("request_id").cast("string"), "place": F.col("request_id").cast("bigint")})
 
 
 def ingest_log_requests(requests: DataFrame, store: LogStore, job: str = "ingest") -> DataFrame:
-    """Assign repo, validate, stamp and append log requests; return the ledger rows.
+    """Assign repo, validate, stamp and append log requests; return what became of them.
 
     Output ``(request_id, accepted, errors, id, repo, created_at)`` for every request
     ever ingested by ``job`` in this store.  Accepted requests become entry lines of
-    one new segment per run; rejected ones are quarantined with their errors.
-    Requests already in the ledger are skipped, so re-running appends nothing twice.
+    one new segment per run; ``store.rejected(job)`` has the others with their errors.
+    Requests that an earlier run took are skipped, so re-running appends nothing twice.
     """
-    full = requests.select(
-        "request_id", "repo_arg", "configured_repo", "remote_url", "work_dir", *schema.PAYLOAD_FIELDS[1:]
-    )
+    given = ["request_id", "repo_arg", "configured_repo", "remote_url", "work_dir", *schema.PAYLOAD_FIELDS[1:]]
 
-    def write(name: str, batch: DataFrame) -> None:
-        accepted = batch.where("accepted").join(full.drop("repo"), "request_id")
-        store.write_segment(name, _payload_lines(accepted, "request_id"))
-
-    ledger = store.ledger(job, INGEST_LEDGER_DDL)
-    _repair_segments(store, ledger, write)
-    pending = _pending(full, ledger)
-    if not pending.isEmpty():
-        batch = new_batch_id()
-        segment = store.new_segment_name(f"{job}-{batch}")
-        checked = validate_entries(pending)
-        stamped = stamp_entries(checked.where("valid")).select("request_id", "id", "created_at")
-        rows = checked.join(stamped, "request_id", "left").select(
-            "request_id", F.col("valid").alias("accepted"), "errors",
-            "id", "repo", "created_at",
-            F.when(F.col("valid"), F.lit(segment)).alias("segment"),
-        )
-        written = store.write_ledger(job, batch, rows)
-        store.quarantine(job, batch, written.where(~F.col("accepted")).join(full.drop("repo"), "request_id"))
-        write(segment, written)
-    return store.ledger(job, INGEST_LEDGER_DDL).drop("segment")
+    def decide(new: DataFrame) -> DataFrame:
+        errors = entry_rule_errors(F.col("repo"), F.col("approach"), F.col("reason"), F.col("turns_wasted"), F.col("agent"))
+        return _decided(assign_repo(new).withColumn("errors", errors), given)
+
+    store.append(job, _keyed(requests.select(*given)), decide)
+    return ingested(store, job)
+
+
+def ingested(store: LogStore, job: str = "ingest") -> DataFrame:
+    """What became of every log request that ``job`` has taken."""
+    return store.ledger(job).select(
+        F.col("place").alias("request_id"), "accepted", "errors", "id", "repo", F.col("at").alias("created_at")
+    )
 
 
 def resolve_entries(requests: DataFrame, store: LogStore, job: str = "resolve") -> DataFrame:
     """Append one marker per resolve request whose id (as stored) is a current entry.
 
     Output ``(request_id, entry_id, found)``.  Unknown ids write nothing; a repeated
-    request appends another marker.  The state is replayed once, before the batch.
+    request appends another marker.  Ids are looked up in the store's saved state, which is first
+    brought up to date with new segments.
     """
-    reqs = requests.select("request_id", "entry_id")
-
-    def write(name: str, batch: DataFrame) -> None:
-        found = batch.where("found")
-        store.write_segment(name, found.select(
-            F.col("request_id").alias("line_no"), marker_json(F.col("entry_id"), F.col("resolved_at")).alias("line")
-        ))
-
-    ledger = store.ledger(job, RESOLVE_LEDGER_DDL)
-    _repair_segments(store, ledger, write)
-    pending = _pending(reqs, ledger)
-    if not pending.isEmpty():
-        batch = new_batch_id()
-        segment = store.new_segment_name(f"{job}-{batch}")
-        ids = current_state(parse_log(store.lines())).select(F.col("id").alias("entry_id"))
-        known = pending.join(ids.withColumn("hit", F.lit(True)), "entry_id", "left")
-        rows = known.select(
-            "request_id", "entry_id", F.coalesce(F.col("hit"), F.lit(False)).alias("found"),
-            F.current_timestamp().alias("resolved_at"),
-            F.when(F.col("hit"), F.lit(segment)).alias("segment"),
+    def decide(new: DataFrame) -> DataFrame:
+        ids = registry_state(store).select(F.col("id").alias("entry_id"), F.lit(True).alias("hit"))
+        found = new.join(ids, "entry_id", "left").withColumns({"found": F.coalesce("hit", F.lit(False)), "at": F.current_timestamp()})
+        return found.select(
+            "key", "place", F.col("found").alias("accepted"),
+            F.when(F.col("found"), F.array().cast("array<string>")).otherwise(F.array(F.lit("id_unknown"))).alias("errors"),
+            F.col("entry_id").alias("id"), F.lit(None).cast("string").alias("repo"), "at",
+            F.when(F.col("found"), marker_json(F.col("entry_id"), F.col("at"))).alias("line"),
+            F.when(~F.col("found"), F.to_json(F.struct("request_id", "entry_id"))).alias("input"),
         )
-        written = store.write_ledger(job, batch, rows)
-        write(segment, written)
-    return store.ledger(job, RESOLVE_LEDGER_DDL).select("request_id", "entry_id", "found")
+
+    store.append(job, _keyed(requests.select("request_id", "entry_id")), decide)
+    return resolved(store, job)
+
+
+def resolved(store: LogStore, job: str = "resolve") -> DataFrame:
+    """Which requests of ``job`` named an existing entry."""
+    return store.ledger(job).select(F.col("place").alias("request_id"), F.col("id").alias("entry_id"), F.col("accepted").alias("found"))
+
+
+def registry_report(state: DataFrame, store: LogStore) -> DataFrame:
+    """``(repo, entries, unresolved, added, turns_wasted)``: each repo's entries, and those that imports and requests added."""
+    written = store.ledger("import").unionByName(store.ledger("ingest")).where("accepted").select("id", F.lit(1).alias("written"))
+    return state.join(written, "id", "left").groupBy("repo").agg(
+        F.count(F.lit(1)).alias("entries"), F.count_if(~F.col("resolved")).alias("unresolved"),
+        F.count("written").alias("added"), F.coalesce(F.sum("turns_wasted"), F.lit(0)).alias("turns_wasted"),
+    )
 
 
 def parse_payloads(payload_lines: DataFrame) -> DataFrame:
-    """Parse an import file of write payloads: ``(line_no, accepted, errors, <payload>)``.
+    """Parse an import file of write payloads: its columns, the payload's and ``errors``.
 
-    Blank lines are skipped.  A line is accepted when it is one JSON object whose
+    Blank lines are skipped.  A line has no errors when it is one JSON object whose
     fields have the right types and pass the write rules, with repo read from the
     payload.  Unknown keys (``id`` and ``created_at`` included) are ignored.
     """
     text = trim_space(F.col("line"))
-    base = payload_lines.select("line_no", text.alias("t")).where(F.col("t") != "")
-    parsed = base.select("line_no", J.parse_object(F.col("t")).alias("o"))
-    keys = ("repo", "path", "approach", "reason", "turns_wasted", "agent", "version", "task_id")
+    base = payload_lines.select(F.struct("*").alias("given"), text.alias("t")).where(F.col("t") != "")
+    keys = schema.PAYLOAD_FIELDS
+    parsed = base.select("given", J.parse_object(F.col("t"), keys).alias("o"))
     vals = parsed.select(
-        "line_no", F.col("o").isNotNull().alias("is_object"), *[J.field(F.col("o"), k).alias(f"v_{k}") for k in keys]
+        "given", F.col("o").isNotNull().alias("is_object"), *[J.field(F.col("o"), k).alias(f"v_{k}") for k in keys]
     )
     text_keys = [k for k in keys if k != "turns_wasted"]
     typed = vals.select(
-        "line_no", "is_object",
+        "given", "is_object",
         *[J.as_string(F.col(f"v_{k}")).alias(k) for k in text_keys],
         J.whole_number(F.col("v_turns_wasted")).alias("turns_wasted"),
         F.concat_ws(",", *[
@@ -199,44 +203,26 @@ def parse_payloads(payload_lines: DataFrame) -> DataFrame:
         .when(F.col("type_errors") != "", F.array_union(F.split("type_errors", ","), rules))
         .otherwise(rules)
     )
-    return typed.select("line_no", *schema.PAYLOAD_FIELDS, errors.alias("errors")).select(
-        "*", (F.size("errors") == 0).alias("accepted")
-    )
+    return typed.select("given.*", *schema.PAYLOAD_FIELDS, errors.alias("errors"))
 
 
-def import_seed(payload_lines: DataFrame, store: LogStore, job: str = "import") -> DataFrame:
-    """Load a seed file into the log: one row ``(accepted, rejected)``.
+def import_seed(payload_lines: DataFrame, store: LogStore, source: str = "seed", job: str = "import") -> DataFrame:
+    """Load a seed file into the log: one row ``(accepted, rejected)`` about its lines.
 
-    Accepted payloads are stamped and appended as one segment; rejected lines are
-    quarantined with their errors.  A line already in the ledger is not imported again.
+    Accepted payloads are stamped and appended as one segment; ``store.rejected(job)`` has the other lines with their errors.
+    A line counts as imported if the same ``source`` had the same text on the same line before, so a file
+    can be imported again after a stop, and a file that grew brings its new lines only.
     """
-    ddl = (
-        "line_no bigint, accepted boolean, errors array<string>, id string, created_at timestamp, "
-        + ", ".join(f"{c} {'bigint' if c == 'turns_wasted' else 'string'}" for c in schema.PAYLOAD_FIELDS)
-        + ", segment string"
-    )
+    text = F.sha2(F.col("line").cast("binary"), 256)
+    keyed = payload_lines.select("line_no", "line", F.concat_ws(":", F.lit(source), "line_no", text).alias("key"))
 
-    def write(name: str, batch: DataFrame) -> None:
-        store.write_segment(name, _payload_lines(batch.where("accepted"), "line_no"))
-
-    ledger = store.ledger(job, ddl)
-    _repair_segments(store, ledger, write)
-    pending = _pending(payload_lines.select("line_no", "line"), ledger, "line_no")
-    if not pending.isEmpty():
-        batch = new_batch_id()
-        segment = store.new_segment_name(f"{job}-{batch}")
-        checked = parse_payloads(pending)
-        stamped = stamp_entries(checked.where("accepted").select("line_no")).select("line_no", "id", "created_at")
-        rows = checked.join(stamped, "line_no", "left").select(
-            "line_no", "accepted", "errors", "id", "created_at", *schema.PAYLOAD_FIELDS,
-            F.when(F.col("accepted"), F.lit(segment)).alias("segment"),
-        )
-        written = store.write_ledger(job, batch, rows)
-        store.quarantine(job, batch, written.where(~F.col("accepted")))
-        write(segment, written)
-    return store.ledger(job, ddl).agg(
-        F.count_if("accepted").cast("bigint").alias("accepted"),
-        F.count_if(~F.col("accepted")).cast("bigint").alias("rejected"),
+    def decide(new: DataFrame) -> DataFrame:
+        checked = parse_payloads(new).withColumn("place", F.col("line_no").cast("bigint"))
+        return _decided(checked, ["line_no", "line"])
+
+    ledger = store.append(job, keyed.where(trim_space(F.col("line")) != ""), decide)
+    return ledger.join(keyed.select("key"), "key", "left_semi").agg(
+        F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected")
     )
 
 

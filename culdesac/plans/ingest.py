@@ -1,5 +1,5 @@
-"""Write jobs: log and resolve requests, seed imports.  Each appends to a new log
-store over the given log table, under the session's shared checkpoint folder."""
+"""Write jobs: log and resolve requests, seed imports.  Each appends to a log store of its
+own over the given log table; a repeated run opens the same store again."""
 
 from __future__ import annotations
 
@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from culdesac.operators import ingest
 from culdesac.plans import tables
-from culdesac.session import work_folder
+from culdesac.plans.replay import read_snapshot, write_snapshot
+from culdesac.session import lasting_folder, saved
+from culdesac.sources.log import parse_log
+from culdesac.sources.store import LogStore
 
 
 def assign_repo(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,26 +26,43 @@ def validate_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stamp_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """New ids and creation times for the valid log requests, written once."""
-    valid = ingest.validate_entries(tables.table(spark, folder, "log_requests")).where("valid")
-    out = work_folder(spark, "stamps")
-    ingest.stamp_entries(valid.select("request_id")).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select("request_id", "id", "created_at", "resolved")
+    """Ids and creation times of the valid log requests; a repeated run gives the same ones."""
+    return ingest.stamps(tables.table(spark, folder, "log_requests"), tables.store(spark, folder, "stamp"))
 
 
 def ingest_log_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Validate, stamp and append every log request; rejects are quarantined."""
-    store = tables.new_store(spark, folder, "ingest")
-    return ingest.ingest_log_requests(tables.table(spark, folder, "log_requests"), store)
+    return ingest.ingest_log_requests(tables.table(spark, folder, "log_requests"), tables.store(spark, folder, "ingest"))
 
 
 def resolve_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Append markers for the resolve requests whose ids exist."""
-    store = tables.new_store(spark, folder, "resolve")
-    return ingest.resolve_entries(tables.table(spark, folder, "resolve_requests"), store)
+    return ingest.resolve_entries(tables.table(spark, folder, "resolve_requests"), tables.store(spark, folder, "resolve"))
 
 
 def import_seed(spark: SparkSession, folder: str) -> DataFrame:
     """Import the payload file into the log; accepted and rejected counts."""
-    store = tables.new_store(spark, folder, "import")
-    return ingest.import_seed(tables.table(spark, folder, "payload_lines"), store)
+    return ingest.import_seed(tables.table(spark, folder, "payload_lines"), tables.store(spark, folder, "import"))
+
+
+def run_registry_store(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """One registry from its first log to a report, kept as JSON-lines text at ``path``.
+
+    Loads the log, imports the seed file, logs the requests, resolves entries, and rebuilds the saved state
+    with the rejected lines beside it.  Every write opens the store anew and runs twice, as after a stop; the second run finds
+    nothing to do.  Returns, for each repo, its ``entries``, those ``unresolved`` and those ``added`` by the import and the
+    requests, and ``turns_wasted``.
+    """
+    path = path or lasting_folder(spark, "registry", folder)
+    writes = (
+        lambda store: store.load(tables.table(spark, folder, "log_lines")),
+        lambda store: ingest.import_seed(tables.table(spark, folder, "payload_lines"), store),
+        lambda store: ingest.ingest_log_requests(tables.table(spark, folder, "log_requests"), store),
+        lambda store: ingest.resolve_entries(tables.table(spark, folder, "resolve_requests"), store),
+    )
+    for write in writes:
+        for _ in range(2):
+            write(LogStore(spark, path))
+    store = LogStore(spark, path)
+    write_snapshot(spark, saved(parse_log(store.lines()), "parsed-log"), f"{path}/rebuilt")
+    return ingest.registry_report(read_snapshot(spark, f"{path}/rebuilt"), store)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from culdesac.operators.index import SearchIndex, build_postings
 from culdesac.operators.replay import current_state
-from culdesac.session import work_folder
+from culdesac.session import lasting_folder
 from culdesac.sources.log import parse_log
 from culdesac.sources.store import LogStore
 from culdesac.sources.tables import load, table_path
@@ -45,6 +45,6 @@ def load_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return load(spark, folder, name, spread_out=True)
 
 
-def new_store(spark: SparkSession, folder: str, job: str) -> LogStore:
-    """A fresh log store over the given log table, appending under the shared folder."""
-    return LogStore(spark, work_folder(spark, job), [table_path(folder, "log_lines")])
+def store(spark: SparkSession, folder: str, job: str) -> LogStore:
+    """The log store that ``job`` keeps over the given log table; every run opens the same one."""
+    return LogStore(spark, lasting_folder(spark, job, folder), [table_path(folder, "log_lines")])

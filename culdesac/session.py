@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -56,11 +57,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def _jobs_folder(spark: SparkSession) -> str:
+    root = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
+    return os.path.join(root, "culdesac")
+
+
 def work_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
-    root = root.removeprefix("file:")
-    return os.path.join(root, "culdesac", job, uuid.uuid4().hex[:12])
+    return os.path.join(_jobs_folder(spark), job, uuid.uuid4().hex[:12])
+
+
+def lasting_folder(spark: SparkSession, job: str, tables: str) -> str:
+    """The folder under the shared checkpoint folder where each run of ``job`` over the same ``tables`` goes on."""
+    return os.path.join(_jobs_folder(spark), job, "of-" + hashlib.sha256(tables.rstrip("/").encode()).hexdigest()[:12])
 
 
 def saved(df: DataFrame, job: str) -> DataFrame:

@@ -3,7 +3,7 @@
 A log is a table of ``(segment, line_no, line)`` rows; log order is ascending
 ``(segment, line_no)`` with segments compared as binary text.  Writers add whole new
 segments whose names sort after every existing one, so a log can live in one or more
-Parquet folders (or JSON-lines files, see :func:`read_jsonl_segments`) and be read as
+Parquet folders (or JSON-lines files, see :func:`read_text_log`) and be read as
 their union.
 """
 
@@ -48,22 +48,26 @@ def read_log_tables(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     return out
 
 
-def read_jsonl_segments(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON-lines segment files into ``(segment, line_no, line)`` rows.
+def read_text_log(spark: SparkSession, paths: list[str], segment: Column | None = None) -> DataFrame:
+    """Read JSON-lines files into ``(segment, line_no, line)`` rows.
 
-    The segment is the file name.  Line numbers follow the file order: Spark reads a
-    file's splits in offset order and numbers rows within a split monotonically, so
-    ``(file_block_start, monotonically_increasing_id)`` orders the lines of one file.
-    Only CR and LF end lines.
+    The segment is the file's name unless ``segment`` names it by the file's metadata; files of one segment follow
+    each other by path.  Only LF and CR LF end lines.  Each split of a file numbers its own lines, and counts of
+    the splits before it give where they start, so a file of any size is read by many tasks.
     """
-    raw = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_name").alias("segment"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(paths).select(
+        (F.col("_metadata.file_name") if segment is None else segment).alias("segment"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_row"),  # rises by one within a split
         F.regexp_replace("value", "\r$", "").alias("line"),
     )
-    order = Window.partitionBy("segment").orderBy("_block", "_row")
-    return raw.select("segment", F.row_number().over(order).cast("bigint").alias("line_no"), "line")
+    splits = raw.groupBy("segment", "_file", "_split").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    before = F.sum("_lines").over(
+        Window.partitionBy("segment").orderBy("_file", "_split").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    starts = splits.select("_file", "_split", (F.coalesce(before, F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return raw.join(starts, ["_file", "_split"]).select("segment", (F.col("_row") + F.col("_shift")).alias("line_no"), "line")
 
 
 _KEYS = (
@@ -115,7 +119,7 @@ def parse_log(lines: DataFrame) -> DataFrame:
     """
     text = trim_space(F.col("line"))
     base = lines.select("segment", "line_no", text.alias("_text")).where(F.col("_text") != "")
-    parsed = base.select("segment", "line_no", J.parse_object(F.col("_text")).alias("_obj"))
+    parsed = base.select("segment", "line_no", J.parse_object(F.col("_text"), _KEYS).alias("_obj"))
     # One lookup per key: the value as a variant and its JSON type.
     values = parsed.select(
         "segment", "line_no", F.col("_obj").isNotNull().alias("is_object"),
@@ -193,7 +197,7 @@ def count_log_entries(lines: DataFrame) -> DataFrame:
     ``_resolved`` (no id needed).  A global aggregate with partial counts per task.
     """
     text = trim_space(F.col("line"))
-    obj = J.parse_object(text)
+    obj = J.parse_object(text, ["_resolved"])
     marker = F.coalesce(J.is_truthy(J.field(obj, "_resolved")), F.lit(False))
     return lines.agg(F.count_if((text != "") & ~marker).cast(T.LongType()).alias("entry_lines"))
 

@@ -6,19 +6,46 @@ from pyspark.sql import functions as F
 from culdesac.functions.text import tokens
 from culdesac.operators.experiments import read_sessions, rejected_sessions
 from culdesac.operators.ingest import assign_repo
+from culdesac.sources.log import read_text_log
 from culdesac.sources.snapshots import read_pointer, write_pointer
 from culdesac.sources.store import LogStore, committed_folders
 
 
+def decided(rows):
+    """Ledger rows that append each row's text as it is."""
+    nothing = F.lit(None).cast("string")
+    return rows.select(
+        "key", F.col("key").cast("long").alias("place"), F.lit(True).alias("accepted"), F.array().cast("array<string>").alias("errors"),
+        nothing.alias("id"), nothing.alias("repo"), F.current_timestamp().alias("at"), "line", nothing.alias("input"),
+    )
+
+
 def test_many_appends_keep_short_names_in_order(spark, tmp_path):
     base = str(tmp_path / "base")
     spark.createDataFrame([("log-0007.jsonl", 1, "{}")], "segment string, line_no long, line string").write.parquet(base)
-    store, names = LogStore(spark, str(tmp_path / "store"), [base]), ["log-0007.jsonl"]
     for i in range(12):
-        names.append(store.new_segment_name("ingest-0123456789abcdef"))
-        store.write_segment(names[-1], spark.createDataFrame([(1, str(i))], "line_no long, line string"))
-    assert names == sorted(names) and len({len(n) for n in names[1:]}) == 1
-    assert [r["line"] for r in store.lines().orderBy("segment").collect()] == ["{}", *map(str, range(12))]
+        store = LogStore(spark, str(tmp_path / "store"), [base])
+        store.append("ingest", spark.createDataFrame([(str(i), str(i))], "key string, line string"), decided)
+    rows = store.lines().orderBy("segment").collect()
+    assert [r["line"] for r in rows] == ["{}", *map(str, range(12))]
+    names = [r["segment"] for r in rows]
+    assert names == sorted(names) and names[0] == "log-0007.jsonl" and len({len(n) for n in names[1:]}) == 1
+    assert [r["line"] for r in store.lines(after=names[-2]).collect()] == ["11"] and store.lines(after=names[-1]).isEmpty()
+
+
+def test_text_files_number_their_lines_over_many_splits(spark, tmp_path):
+    texts = [f"{i} " + "é\u2028" * (i % 40) for i in range(3000)]
+    (tmp_path / "a.jsonl").write_text("\r\n".join(texts), encoding="utf-8", newline="")
+    (tmp_path / "b.jsonl").write_text("\n\nlast\n", encoding="utf-8", newline="")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        log = read_text_log(spark, [str(tmp_path)])
+        assert log.rdd.getNumPartitions() > 10
+        rows = {(r["segment"], r["line_no"]): r["line"] for r in log.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert rows == {("a.jsonl", i): t for i, t in enumerate(texts, 1)} | {("b.jsonl", 1): "", ("b.jsonl", 2): "", ("b.jsonl", 3): "last"}
 
 
 def test_a_stopped_replacement_leaves_the_old_snapshot(spark, tmp_path):
