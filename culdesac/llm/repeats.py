@@ -35,8 +35,12 @@ def _runs(packed: list[int]) -> Iterator[tuple[int, int]]:
     return (divmod(run, 1 << 32) for run in packed)
 
 
-def _windows(words: list[bytes], window: int, length: int, open_at: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """``(names, first, n)``: for runs of windows, the name of the part of ``length`` words they share.
+def _names(words: list[bytes], length: int, seed: int) -> np.ndarray:
+    return window_names(np.array([xxhash.xxh3_64_intdigest(w, seed) for w in words], dtype=np.uint64), length)
+
+
+def _windows(words: list[bytes], window: int, length: int, open_at: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """``(names, seconds, first, n)``: for runs of windows, the two names of the part of ``length`` words they share.
 
     Each window of ``window`` words is known by one part of it, the one with the smallest name, which is
     the same wherever the window occurs.  Neighbours mostly share that part, so one row stands for a run of them.
@@ -44,7 +48,8 @@ def _windows(words: list[bytes], window: int, length: int, open_at: np.ndarray |
     reach = window - length + 1
     for begin in range(0, len(words) - window + 1, _WORDS_AT_ONCE):
         some = words[begin : begin + _WORDS_AT_ONCE + window - 1]
-        names = window_names(np.array([xxhash.xxh3_64_intdigest(w) for w in some], dtype=np.uint64), length)
+        names = _names(some, length, seed=0)
+        seconds = _names(some, length, seed=1) if length == window else np.zeros_like(names)
         at = np.arange(len(some) - window + 1)
         part = at + np.lib.stride_tricks.sliding_window_view(names, reach).argmin(axis=1) if reach > 1 else at
         if open_at is not None:
@@ -52,11 +57,11 @@ def _windows(words: list[bytes], window: int, length: int, open_at: np.ndarray |
             part = part[at]
         if len(at):
             new = np.flatnonzero(np.r_[True, (part[1:] != part[:-1]) | (at[1:] != at[:-1] + 1)])
-            yield names[part[new]], at[new] + begin, np.diff(np.r_[new, len(at)])
+            yield names[part[new]], seconds[part[new]], at[new] + begin, np.diff(np.r_[new, len(at)])
 
 
-def _parts(texts: DataFrame, window: int, length: int) -> DataFrame:
-    """``(doc_id, name, run)`` for the windows still open in each text.
+def _parts(texts: DataFrame, window: int, length: int, name_bits: int) -> DataFrame:
+    """``(doc_id, name, second, run)`` for the windows still open in each text.
 
     ``run`` is the first of some neighbouring windows times 2**32, plus how many they are.
     """
@@ -79,27 +84,33 @@ def _parts(texts: DataFrame, window: int, length: int) -> DataFrame:
                     found.append(part)
                     ids.append(pa.repeat(pa.scalar(doc_id, pa.int64()), len(part[0])))
             if found:
-                names, first, n = (np.concatenate(x) for x in zip(*found, strict=True))
-                yield pa.RecordBatch.from_arrays([pa.concat_arrays(ids), pa.array(names.view(np.int64)), pa.array(first << 32 | n)], ["doc_id", "name", "run"])
+                names, seconds, first, n = (np.concatenate(x) for x in zip(*found, strict=True))
+                names = names >> np.uint64(64 - name_bits)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.concat_arrays(ids), pa.array(names.view(np.int64)), pa.array(seconds.view(np.int64)), pa.array(first << 32 | n)], ["doc_id", "name", "second", "run"]
+                )
 
-    return map_rows(texts, rows, "doc_id long, name long, run long")
+    parts = map_rows(texts, rows, "doc_id long, name long, second long, run long")
+    return parts if length == window else parts.drop("second")
 
 
-def repeated_windows(docs: DataFrame, window: int, shortest: int = 18) -> DataFrame:
+def repeated_windows(docs: DataFrame, window: int, shortest: int = 18, name_bits: int = 64) -> DataFrame:
     """``(doc_id, open)``: runs of windows of ``window`` words that also start elsewhere.
 
     Starts with parts of at least ``shortest`` words.  Only windows whose part is repeated are looked at again with parts
     of twice that length, and so on up to the whole window or until none is left.
     Each level reads the texts that still have candidates.  Counting combines before the shuffle,
     and names go back to their windows by a join of plain tables, where Spark splits
-    frequent ones.  Windows are told apart by 64-bit names.
+    frequent ones.  Parts are known by 64-bit names; should two share one, they are only looked at again.
+    Whole windows have a second name, drawn with another seed, so 128 bits tell them apart.  ``name_bits`` shortens the first names.
     """
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), text_or_empty(docs).cast("binary").alias("text"))
     lengths = halvings(window, shortest)
     for length in lengths:
-        parts = stored(_parts(texts, window, length), f"parts-of-{length}-words")
-        repeated = stored(parts.groupBy("name").count().where("count > 1").select("name"), "repeated-parts")
-        runs = parts.join(repeated, "name").groupBy("doc_id").agg(F.collect_list("run").alias("open"))
+        parts = stored(_parts(texts, window, length, name_bits), f"parts-of-{length}-words")
+        names = ["name", "second"] if length == window else ["name"]
+        repeated = stored(parts.groupBy(*names).count().where("count > 1").select(*names), "repeated-parts")
+        runs = parts.join(repeated, names).groupBy("doc_id").agg(F.collect_list("run").alias("open"))
         if length < window:
             packed = _packed(docs)
             texts = packed.join(runs, packed["doc_id"].eqNullSafe(runs["doc_id"])).select(packed["doc_id"], "packed", "open")

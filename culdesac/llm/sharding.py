@@ -66,13 +66,16 @@ def communication_matrix(sizes: DataFrame, blocks: int, shards: int, seed: int)
     """``(block, counts)``: rows that each block sends to each shard.
 
     ``sizes`` has ``(block, n)``.  The blocks are halved again and again; each time the
-    rows of a node's shards are divided between its halves.  Nodes are rows of a table, so a level's
-    draws run side by side.
+    rows of a node's shards are divided between its halves.  Nodes are rows of a table, dealt
+    out anew every third level, so draws run side by side.
     """
     ordered = sizes.agg(F.array_sort(F.collect_list(F.struct("block", "n"))).alias("blocks"))
     rows = _total(F.col("blocks")["n"])
     nodes = ordered.select("blocks", F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: F.floor((rows + shards - 1 - s) / F.lit(float(shards)))).alias("quotas"), F.lit(1).cast("long").alias("node"))
-    for _ in range((blocks - 1).bit_length()):
+    tasks = 4 * sizes.sparkSession.sparkContext.defaultParallelism
+    for level in range((blocks - 1).bit_length()):
+        if level and level % 3 == 0:
+            nodes = nodes.repartitionById(min(1 << level, tasks), F.col("node").cast("int"))
         half = F.ceil(F.size("blocks") / 2).cast("int")
         nodes = nodes.withColumns({"left": F.slice("blocks", F.lit(1), half), "right": F.slice("blocks", half + 1, F.size("blocks"))})
         taken = _left_half(F.col("node"), F.col("quotas"), _total(F.col("blocks")["n"]), _total(F.col("left")["n"]), seed)

@@ -6,8 +6,8 @@ import re
 from array import array
 from functools import cached_property, lru_cache
 
-#: Words a worker remembers; beyond that it starts again, which bounds its memory.
-REMEMBERED = 1_500_000
+#: Pieces a worker remembers and their most characters; with more pieces it starts again, which bounds its memory.
+REMEMBERED, LONGEST = 1_500_000, 48
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _MARKS = r"!-/:-@\[-`{-~"
 _SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -75,7 +75,9 @@ class _Pieces(dict):
         self.encode = tokenizer.encode_batch_fast
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = self[piece] = array("I", self.encode([piece], add_special_tokens=False)[0].ids).tobytes()
+        ids = array("I", self.encode([piece], add_special_tokens=False)[0].ids).tobytes()
+        if len(piece) <= LONGEST:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[piece] = ids
         return ids

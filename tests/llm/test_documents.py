@@ -102,7 +102,14 @@ def test_repeats_in_slices_of_a_long_text(table, unique, monkeypatch):
     monkeypatch.setattr(repeats, "_WORDS_AT_ONCE", 50)
     w = (unique[-1][1] or "").encode().split() or [b"a"] * 300
     whole = [np.concatenate(x) for x in zip(*repeats._windows(w * 3, 5, 5, None), strict=True)]
-    assert whole[2].sum() == len(w) * 3 - 4
+    assert whole[3].sum() == len(w) * 3 - 4
+
+
+def test_windows_whose_first_names_clash_are_told_apart(table, unique):
+    def found(name_bits):
+        return {r["doc_id"]: sorted(r["open"]) for r in repeats.repeated_windows(table(unique), 20, name_bits=name_bits).collect()}
+
+    assert found(3) == found(64) != {}
 
 
 def test_weighted_fingerprints(table, unique):

@@ -108,6 +108,16 @@ def test_hypergeometric_draws_follow_the_distribution(spark):
         assert abs(found.get(k, 0) - comb(12, k) * comb(38, 20 - k) / comb(50, 20)) < 2e-4
 
 
+def test_the_matrix_has_exact_sums_and_is_drawn_by_many_tasks(spark):
+    sizes = {i: i % 5 * 7 for i in range(100)}
+    matrix = sharding.communication_matrix(spark.createDataFrame(list(sizes.items()), "block int, n long"), 100, 6, seed=1)
+    assert matrix.rdd.getNumPartitions() > 4
+    counts = {r["block"]: r["counts"] for r in matrix.collect()}
+    assert {b: sum(c) for b, c in counts.items()} == sizes
+    columns = [sum(c) for c in zip(*counts.values(), strict=True)]
+    assert sum(columns) == sum(sizes.values()) and max(columns) - min(columns) <= 1
+
+
 def test_shards_mix_all_partitions(spark):
     docs = spark.range(0, 4000, 1, 8).select(F.col("id").alias("doc_id"), F.lit("same").alias("text"))
     placed = sharding.shuffle_into_shards(docs, 4).collect()

@@ -3,6 +3,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -13,6 +15,9 @@ def test_stages_keep_columns_and_remove_only_what_they_judge(spark, table, rows,
     spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
     kept = {}
     docs = table(rows)
+    for clash in ("score", "_text", "_id", "_copies", "copies", "row", "quality", "component_id", "a.b"):
+        docs = docs.withColumn(clash, F.col("doc_id").cast("string"))
+    rows = [tuple(r) for r in docs.collect()]
     for name, stage in corpus_pipeline.STAGES[:-1]:
         after = stage(spark, docs, folder)
         assert after.columns == docs.columns
