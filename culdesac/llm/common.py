@@ -25,14 +25,14 @@ def new_folder(spark: SparkSession, job: str) -> str:
     return f"{root.rstrip('/')}/corpus/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     """``df`` written once to the shared folder and read back, which also cuts its lineage.
 
     What is derived from it later doesn't compute it again, and a lost executor costs
     no more than the tasks it was running.
     """
     path = new_folder(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -87,10 +87,10 @@ def _parts(texts: DataFrame, window: int, length: int, name_bits: int) -> DataFr
                 names, seconds, first, n = (np.concatenate(x) for x in zip(*found, strict=True))
                 names = names >> np.uint64(64 - name_bits)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.concat_arrays(ids), pa.array(names.view(np.int64)), pa.array(seconds.view(np.int64)), pa.array(first << 32 | n)], ["doc_id", "name", "second", "run"]
+                    [pa.concat_arrays(ids), pa.array(names.view(np.int64)), pa.array((seconds >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array(first << 32 | n)], ["doc_id", "name", "second", "run"]
                 )
 
-    parts = map_rows(texts, rows, "doc_id long, name long, second long, run long")
+    parts = map_rows(texts, rows, "doc_id long, name long, second int, run long")
     return parts if length == window else parts.drop("second")
 
 
@@ -102,12 +102,12 @@ def repeated_windows(docs: DataFrame, window: int, shortest: int = 18, name_bits
     Each level reads the texts that still have candidates.  Counting combines before the shuffle,
     and names go back to their windows by a join of plain tables, where Spark splits
     frequent ones.  Parts are known by 64-bit names; should two share one, they are only looked at again.
-    Whole windows have a second name, drawn with another seed, so 128 bits tell them apart.  ``name_bits`` shortens the first names.
+    Whole windows have a second name of 32 bits, drawn with another seed; among 10**13 windows, a clash of both has a chance of 1 in 1000.  ``name_bits`` shortens the first names.
     """
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), text_or_empty(docs).cast("binary").alias("text"))
     lengths = halvings(window, shortest)
     for length in lengths:
-        parts = stored(_parts(texts, window, length, name_bits), f"parts-of-{length}-words")
+        parts = stored(_parts(texts, window, length, name_bits), f"parts-of-{length}-words", "zstd")
         names = ["name", "second"] if length == window else ["name"]
         repeated = stored(parts.groupBy(*names).count().where("count > 1").select(*names), "repeated-parts")
         runs = parts.join(repeated, names).groupBy("doc_id").agg(F.collect_list("run").alias("open"))
