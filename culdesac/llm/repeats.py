@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from culdesac.llm.common import map_rows, stored, text_or_empty
 from culdesac.llm.windows import halvings, window_names
 
+#: Length of the names of parts.  Shorter ones move less, but more windows are looked at again.
+PART_BITS = 48
 #: Words of a text whose windows are named at once.
 _WORDS_AT_ONCE = 1 << 20
 
@@ -101,13 +103,13 @@ def repeated_windows(docs: DataFrame, window: int, shortest: int = 18, name_bits
     of twice that length, and so on up to the whole window or until none is left.
     Each level reads the texts that still have candidates.  Counting combines before the shuffle,
     and names go back to their windows by a join of plain tables, where Spark splits
-    frequent ones.  Parts are known by 64-bit names; should two share one, they are only looked at again.
-    Whole windows have a second name of 32 bits, drawn with another seed; among 10**13 windows, a clash of both has a chance of 1 in 1000.  ``name_bits`` shortens the first names.
+    frequent ones.  Parts are known by names of 48 bits; should two share one, they are only looked at again.
+    Whole windows have names of 64 bits and second ones of 32, drawn with another seed; among 10**13 windows, a clash of both has a chance of 1 in 1000.  ``name_bits`` shortens the first names.
     """
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), text_or_empty(docs).cast("binary").alias("text"))
     lengths = halvings(window, shortest)
     for length in lengths:
-        parts = stored(_parts(texts, window, length, name_bits), f"parts-of-{length}-words", "zstd")
+        parts = stored(_parts(texts, window, length, name_bits if length == window else min(name_bits, PART_BITS)), f"parts-of-{length}-words", "zstd")
         names = ["name", "second"] if length == window else ["name"]
         repeated = stored(parts.groupBy(*names).count().where("count > 1").select(*names), "repeated-parts")
         runs = parts.join(repeated, names).groupBy("doc_id").agg(F.collect_list("run").alias("open"))
