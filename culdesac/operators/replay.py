@@ -113,13 +113,15 @@ def filter_unresolved(state: DataFrame, include_resolved: bool = False) -> DataF
     return state.where(~F.coalesce(F.col("resolved"), F.lit(False)))
 
 
-def merge_replay(snapshot_agg: DataFrame, new_log: DataFrame) -> DataFrame:
+def merge_replay(snapshot_agg: DataFrame | None, new_log: DataFrame) -> DataFrame:
     """Merge the replay aggregate of newly added log lines into an existing one.
 
     Both inputs use the :func:`replay_aggregate` layout; the result does too.  Later
     positions win, so merging the same lines twice changes nothing, and a marker
     kept from before its entry arrived still applies once the entry shows up.
     """
+    if snapshot_agg is None:
+        return replay_aggregate(new_log)
     combined = snapshot_agg.unionByName(replay_aggregate(new_log))
     return combined.groupBy("id").agg(
         F.max_by("e", "e_pos").alias("e"),
