@@ -34,19 +34,24 @@ def repo_totals(state: DataFrame) -> DataFrame:
 def top_approaches(state: DataFrame, k: int = schema.TOP_K_REPORT) -> DataFrame:
     """Per repo, the k most repeated (approach, reason) groups, case-sensitive, NULL
     reason its own group, with occurrences, turn sum and the sorted distinct non-empty
-    paths (kept whole, commas included)."""
+    paths (kept whole, commas included).  Paths are only gathered for the groups that are reported."""
     groups = state.groupBy("repo", "approach", "reason").agg(
         F.count(F.lit(1)).alias("occurrences"),
         _turns().alias("total_turns_wasted"),
-        F.array_sort(F.collect_set(F.when(F.col("path") != "", F.col("path")))).alias("paths"),
     )
     order = Window.partitionBy("repo").orderBy(
         F.desc("occurrences"), F.desc("total_turns_wasted"),
         F.asc("approach"), F.asc_nulls_first("reason"),
     )
     ranked = groups.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select(
-        "repo", "rank", "approach", "reason", "occurrences", "total_turns_wasted", "paths",
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"s.{c}")) for c in ("repo", "approach", "reason")]
+    places = state.where(F.col("path") != "").select("repo", "approach", "reason", "path")
+    paths = ranked.alias("r").join(places.alias("s"), same).groupBy("r.repo", "rank").agg(
+        F.array_sort(F.collect_set("path")).alias("paths")
+    )
+    return ranked.join(paths, ["repo", "rank"], "left").select(
+        "repo", "rank", "approach", "reason", "occurrences", "total_turns_wasted",
+        F.coalesce("paths", F.array().cast("array<string>")).alias("paths"),
     )
 
 

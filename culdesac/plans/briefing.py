@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from culdesac.operators import briefing as brf
 from culdesac.plans import tables
+from culdesac.session import saved
 from culdesac.sources.log import count_log_entries
 
 
@@ -17,8 +18,8 @@ def changed_files(spark: SparkSession, folder: str) -> DataFrame:
 def _inputs(spark: SparkSession, folder: str):
     briefings = tables.table(spark, folder, "briefings")
     files = brf.changed_files(tables.table(spark, folder, "file_changes"))
-    state = tables.state(spark, folder)
-    lines = count_log_entries(tables.log_lines(spark, folder))
+    state = saved(tables.state(spark, folder), "state")  # replayed once for all that reads it
+    lines = saved(count_log_entries(tables.log_lines(spark, folder)), "entry-lines")
     return briefings, files, state, lines
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from culdesac import schema
-from culdesac.operators import history, lookup, replay
+from culdesac.operators import history, lookup, rediscovery, replay
 from culdesac.plans import tables
 from culdesac.session import saved, work_folder
 from culdesac.sources import log as logsrc
@@ -97,3 +97,8 @@ def get_entries(spark: SparkSession, folder: str) -> DataFrame:
 def recent_entries(spark: SparkSession, folder: str, n: int = schema.DEFAULT_LIST_LIMIT) -> DataFrame:
     """The newest unresolved entries of all repos, as the list command shows them."""
     return lookup.recent_entries(tables.state(spark, folder), n)
+
+
+def find_rediscoveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries that repeat a dead end already on record in their repo."""
+    return rediscovery.find_rediscoveries(tables.state(spark, folder))

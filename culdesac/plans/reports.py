@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from culdesac.operators import insights
 from culdesac.plans import tables
-from culdesac.session import work_folder
+from culdesac.session import saved, work_folder
 from culdesac.sources import export
 
 
@@ -17,7 +17,8 @@ def repo_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_approaches(spark: SparkSession, folder: str) -> DataFrame:
     """Each repo's ten most repeated dead ends."""
-    return insights.top_approaches(tables.state(spark, folder))
+    needed = tables.state(spark, folder).select("repo", "approach", "reason", "path", "turns_wasted")
+    return insights.top_approaches(saved(needed, "approaches"))
 
 
 def hot_paths(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +33,7 @@ def agent_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 def repo_insights(spark: SparkSession, folder: str) -> DataFrame:
     """The nested report of every repo."""
-    return insights.repo_insights(tables.state(spark, folder))
+    return insights.repo_insights(saved(tables.state(spark, folder), "state"))
 
 
 def export_entries_json(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -43,5 +44,5 @@ def export_entries_json(spark: SparkSession, folder: str, out: str | None = None
 
 def export_report_json(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every repo's nested report as one JSON object per line, written to ``out``."""
-    rows = export.report_json(insights.repo_insights(tables.state(spark, folder)))
+    rows = export.report_json(repo_insights(spark, folder))
     return export.write_json_lines(rows, out or work_folder(spark, "report_json"), "repo")

@@ -24,8 +24,9 @@ def seed_from_transcripts(spark: SparkSession, folder: str, out: str | None = No
     rows = tr.seed_payloads(tr.extract_abandoned(_turns(spark, folder)))
     target = out or work_folder(spark, "seed")
     rows.write.mode("overwrite").parquet(f"{target}/table")
-    rows.select("line").write.mode("overwrite").text(f"{target}/jsonl")
-    return spark.read.parquet(f"{target}/table")
+    written = spark.read.parquet(f"{target}/table")  # so that the transcripts are read once
+    written.select("line").write.mode("overwrite").text(f"{target}/jsonl")
+    return written
 
 
 def reentry_rate(spark: SparkSession, folder: str) -> DataFrame:
