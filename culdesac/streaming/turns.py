@@ -1,72 +1,54 @@
-"""The hook-call turn counter on a live stream, with one integer of state per store.
+"""The hook-call turn counter on a live stream, with one integer carried for each store.
 
-Calls are grouped by store with ``applyInPandasWithState``: each group sees its
-store's calls of the micro-batch and the counter left by earlier batches, numbers the
-calls in ``seq`` order with vectorised pandas, and keeps the last counter.  A store
-with a large share of all calls is still one integer of state; its batch rows are
-numbered with cumulative sums, not a Python loop.
+Each micro-batch is numbered by the batch operator, which spreads a store with a large share of
+all calls over many tasks, starting from the counters that earlier batches left.  Turns and counters are written
+under the batch's id, so a batch replayed after a failure starts from the same counters and replaces its own output.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from culdesac import schema
+from culdesac.operators.briefing import turn_counter
+from culdesac.sources.store import committed_folders
 
 OUTPUT_DDL = "event_id long, store_id string, seq long, turn long, reminder_due boolean"
-STATE_DDL = "counter long"
-
-
-def number_calls(starts: np.ndarray, counter: int) -> np.ndarray:
-    """Turn numbers of calls in order, given which are session starts and the counter
-    before the first call.  A start gives 0; every other call adds 1 to the counter."""
-    n = len(starts)
-    idx = np.arange(n)
-    last_start = np.where(starts, idx, -1)
-    last_start = np.maximum.accumulate(last_start) if n else last_start
-    since = idx - last_start
-    return np.where(starts, 0, np.where(last_start >= 0, since, counter + idx + 1)).astype("int64")
+COUNTER_DDL = "store_id string, counter long"
 
 
-def _count_turns(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, reminder_turn: int
-) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    counter = int(state.get[0]) if state.exists else 0
-    starts = rows["session_start"].to_numpy(dtype=bool)
-    turns = number_calls(starts, counter)
-    state.update((int(turns[-1]) if len(turns) else counter,))
-    yield pd.DataFrame({
-        "event_id": rows["event_id"].to_numpy(dtype="int64"),
-        "store_id": rows["store_id"].to_numpy(),
-        "seq": rows["seq"].to_numpy(dtype="int64"),
-        "turn": turns,
-        "reminder_due": (~starts) & (turns >= reminder_turn),
-    })
+def _counters(spark: SparkSession, out: str, before: int) -> DataFrame:
+    """The counter of every store after the last batch before ``before``."""
+    folders = {int(f.rpartition("/")[2]): f for f in committed_folders(spark, f"{out}/counters")}
+    last = max((n for n in folders if n < before), default=None)
+    return spark.createDataFrame([], COUNTER_DDL) if last is None else spark.read.schema(COUNTER_DDL).parquet(folders[last])
 
 
 def stream_turn_counter(
     checks: DataFrame, out: str, checkpoint: str, reminder_turn: int = schema.REMINDER_TURN,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Number hook calls per store as they stream in; append rows under ``out``.
+    """Number hook calls per store as they stream in, each store's calls arriving in order of ``seq``.
 
-    The checkpoint keeps each store's counter, so a restart continues every store where
-    it stopped; the parquet sink's own commit log keeps output rows exactly once.
+    Read the result with :func:`read_turns`.  A restart from the checkpoint continues every store where it stopped.
     """
+    spark = checks.sparkSession
 
-    def fn(key, batches, state):
-        return _count_turns(key, batches, state, reminder_turn)
+    def number(batch: DataFrame, batch_id: int) -> None:
+        counters = _counters(spark, out, batch_id)
+        turns = f"{out}/turns/{batch_id}"
+        turn_counter(batch, reminder_turn, carried=counters).write.mode("overwrite").parquet(turns)
+        last = spark.read.schema(OUTPUT_DDL).parquet(turns).groupBy("store_id").agg(F.max_by("turn", "seq").alias("counter"))
+        counters.join(last, "store_id", "left_anti").unionByName(last).write.mode("overwrite").parquet(f"{out}/counters/{batch_id}")
 
-    counted = checks.select("event_id", "store_id", "seq", "session_start").groupBy("store_id").applyInPandasWithState(
-        fn, OUTPUT_DDL, STATE_DDL, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = counted.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+    writer = checks.writeStream.foreachBatch(number).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.outputMode("append").start()
+    return writer.start()
+
+
+def read_turns(spark: SparkSession, out: str) -> DataFrame:
+    """All calls numbered so far."""
+    folders = committed_folders(spark, f"{out}/turns")
+    return spark.read.schema(OUTPUT_DDL).parquet(*folders) if folders else spark.createDataFrame([], OUTPUT_DDL)

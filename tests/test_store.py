@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from culdesac.functions.text import tokens
 from culdesac.operators.experiments import read_sessions, rejected_sessions
 from culdesac.operators.ingest import assign_repo
+from culdesac.plans import experiments
 from culdesac.sources.log import read_text_log
 from culdesac.sources.snapshots import read_pointer, write_pointer
 from culdesac.sources.store import LogStore, committed_folders
@@ -76,3 +77,20 @@ def test_result_files(spark):
 
 def test_dotted_capital_i_stays_in_its_word(spark):
     assert spark.range(1).select(tokens(F.lit("İstanbul Café"))).first()[0] == ["istanbul", "cafe"]
+
+
+def test_result_folders_give_the_table_of_their_files(spark, tmp_path):
+    files = {}
+    for arm, turns in (("control", [9, 12, 7]), ("treatment", [5, 7, 6])):
+        (tmp_path / arm / "old").mkdir(parents=True)
+        for i, n in enumerate(turns):
+            # A made-up session result.
+            body = f'{{"task_id": "t{i}", "turns": {n}, "wall_clock_seconds": {n * 60.5}, "cost_usd": 0.{n}, "patch_produced": true, "dead_end_reentries": {i}}}'
+            files[f"results/{arm}/t{i} run1.json"] = body
+            (tmp_path / arm / f"t{i} run1.json").write_text(body)
+        (tmp_path / arm / "summary.json").write_text("{}")
+    tables = str(tmp_path / "tables")
+    spark.createDataFrame(list(files.items()), "path string, body string").write.parquet(f"{tables}/result_files.parquet")
+    rows = lambda df: sorted(tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in df.collect())
+    found = rows(experiments.experiment_table_of_folders(spark, str(tmp_path / "control"), str(tmp_path / "treatment")))
+    assert found == rows(experiments.experiment_table(spark, tables)) and len(found) == 5

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import glob
 import os
+import random
 import tempfile
 
-import numpy as np
-
 from logs import entry, lines, marker
 from culdesac.operators import ingest
+from culdesac.operators.briefing import turn_counter
 from culdesac.operators.replay import current_state
 from culdesac.sources.log import parse_log
 from culdesac.sources.snapshots import ReplaySnapshot
 from culdesac.sources.store import LogStore
 from culdesac.streaming import state as state_streams
-from culdesac.streaming.turns import number_calls
+from culdesac.streaming.turns import read_turns, stream_turn_counter
 
 REQ_DDL = (
     "request_id bigint, requested_at timestamp, repo_arg string, configured_repo string, remote_url string, "
@@ -94,7 +94,20 @@ def test_state_stream_survives_restart(spark):
     assert got == want
 
 
-def test_number_calls_carries_counter():
-    starts = np.array([False, False, True, False])
-    assert number_calls(starts, 2).tolist() == [3, 4, 0, 1]
-    assert number_calls(np.array([], dtype=bool), 5).tolist() == []
+def test_turn_stream_carries_counters_over_a_restart(spark, tmp_path):
+    r = random.Random(1)
+    # Half of all calls are those of one store; another one never starts a session.
+    calls = [(i, "busy" if i % 2 else f"s{i % 5}", i, i % 10 != 4 and r.random() < 0.1) for i in range(400)]
+    ddl = "event_id long, store_id string, seq long, session_start boolean"
+    source, out, checkpoint = (str(tmp_path / name) for name in ("calls", "out", "checkpoint"))
+    for first, last in ((0, 130), (130, 131), (131, 400)):
+        spark.createDataFrame(calls[first:last], ddl).coalesce(1).write.mode("append").parquet(source)
+        stream_turn_counter(spark.readStream.schema(ddl).parquet(source), out, checkpoint).awaitTermination()
+    counters, expected = {}, set()
+    for event, store, seq, start in calls:
+        counters[store] = 0 if start else counters.get(store, 0) + 1
+        expected.add((event, store, seq, counters[store], not start and counters[store] >= 3))
+    got = [tuple(x) for x in read_turns(spark, out).collect()]
+    assert len(got) == 400 and set(got) == expected
+    whole = turn_counter(spark.createDataFrame(calls, ddl), block=64).collect()
+    assert {tuple(x) for x in whole} == expected
