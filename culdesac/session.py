@@ -68,8 +68,13 @@ def work_folder(spark: SparkSession, job: str) -> str:
 
 
 def lasting_folder(spark: SparkSession, job: str, tables: str) -> str:
-    """The folder under the shared checkpoint folder where each run of ``job`` over the same ``tables`` goes on."""
-    return os.path.join(_jobs_folder(spark), job, "of-" + hashlib.sha256(tables.rstrip("/").encode()).hexdigest()[:12])
+    """The folder under the shared checkpoint folder where each run of ``job`` over the same ``tables`` goes on.
+
+    Tables in another folder, or written anew since, are others."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    versions = sorted(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}" for f in files)
+    return os.path.join(_jobs_folder(spark), job, "of-" + hashlib.sha256("\n".join(versions).encode()).hexdigest()[:12])
 
 
 def saved(df: DataFrame, job: str) -> DataFrame:
