@@ -93,7 +93,7 @@ def stamps(requests: DataFrame, store: LogStore, job: str = "stamp") -> DataFram
     return ledger.select(F.col("place").alias("request_id"), "id", F.col("at").alias("created_at"), F.lit(False).alias("resolved"))
 
 
-def _decided(checked: DataFrame, given: list[str]) -> DataFrame:
+def decided_payloads(checked: DataFrame, given: list[str]) -> DataFrame:
     """Ledger rows of payloads with ``key``, ``place`` and ``errors``; valid ones get their stamps and their log line.
 
     ``given`` names the columns that are kept of a rejected payload."""
@@ -123,7 +123,7 @@ def ingest_log_requests(requests: DataFrame, store: LogStore, job: str = "ingest
 
     def decide(new: DataFrame) -> DataFrame:
         errors = entry_rule_errors(F.col("repo"), F.col("approach"), F.col("reason"), F.col("turns_wasted"), F.col("agent"))
-        return _decided(assign_repo(new).withColumn("errors", errors), given)
+        return decided_payloads(assign_repo(new).withColumn("errors", errors), given)
 
     store.append(job, _keyed(requests.select(*given)), decide)
     return ingested(store, job)
@@ -218,7 +218,7 @@ def import_seed(payload_lines: DataFrame, store: LogStore, source: str = "seed",
 
     def decide(new: DataFrame) -> DataFrame:
         checked = parse_payloads(new).withColumn("place", F.col("line_no").cast("bigint"))
-        return _decided(checked, ["line_no", "line"])
+        return decided_payloads(checked, ["line_no", "line"])
 
     ledger = store.append(job, keyed.where(trim_space(F.col("line")) != ""), decide)
     return ledger.join(keyed.select("key"), "key", "left_semi").agg(

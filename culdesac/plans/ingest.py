@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from culdesac.operators import ingest
+from culdesac.operators import ingest, recovery
 from culdesac.plans import tables
 from culdesac.plans.replay import read_snapshot, write_snapshot
 from culdesac.session import lasting_folder, saved
@@ -66,3 +66,14 @@ def run_registry_store(spark: SparkSession, folder: str, path: str | None = None
     store = LogStore(spark, path)
     write_snapshot(spark, saved(parse_log(store.lines()), "parsed-log"), f"{path}/rebuilt")
     return ingest.registry_report(read_snapshot(spark, f"{path}/rebuilt"), store)
+
+
+def recover_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring back entries that were logged by hand without an id or a valid time.
+
+    Lines that stay rejected are written beside the log, with their reasons."""
+    store = tables.store(spark, folder, "recover")
+    recovered = saved(recovery.recover_entries(store), "recovered")
+    left = recovery.still_rejected(tables.parsed_log(spark, folder), recovered)
+    left.write.mode("overwrite").parquet(f"{store.root}/still-rejected")
+    return recovered

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from culdesac import schema
-from culdesac.operators import history, lookup, rediscovery, replay
+from culdesac.operators import history, lookup, publishing, recurrence, rediscovery, releases, replay
 from culdesac.plans import tables
-from culdesac.session import saved, work_folder
+from culdesac.session import lasting_folder, saved, work_folder
 from culdesac.sources import log as logsrc
 from culdesac.sources.snapshots import read_pointer, write_pointer
 
@@ -102,3 +102,36 @@ def recent_entries(spark: SparkSession, folder: str, n: int = schema.DEFAULT_LIS
 def find_rediscoveries(spark: SparkSession, folder: str) -> DataFrame:
     """Entries that repeat a dead end already on record in their repo."""
     return rediscovery.find_rediscoveries(tables.state(spark, folder))
+
+
+def outdated_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Open entries recorded on an older release than their repo has since reached."""
+    return releases.outdated_entries(saved(tables.state(spark, folder).select("id", "repo", "version", "resolved"), "versions"))
+
+
+def recurring_dead_ends(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Mistakes that keep recurring in each repo; the group of every entry is written to ``out``."""
+    out = out or work_folder(spark, "dead-end-groups")
+    entries = tables.state(spark, folder).select("id", "repo", "approach", "turns_wasted", "created_at", "resolved")
+    recurrence.dead_end_groups(entries).write.parquet(out)
+    return recurrence.recurring_dead_ends(spark.read.parquet(out))
+
+
+def publish_repo_logs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Split the log into one JSON-lines log for each repo under ``out``; where each line went.
+
+    Every run writes a whole new version with its quarantine of rejected lines, and then a pointer to it, so readers see one version only.
+    The version's ``index`` tells repos, places and folders.
+    """
+    out = out or lasting_folder(spark, "repo-logs", folder)
+    version = f"{out}/{work_folder(spark, 'v').rpartition('/')[2]}"
+    lines = tables.log_lines(spark, folder)
+    log = saved(logsrc.parse_log(lines), "parsed-log")
+    logs = saved(publishing.repo_logs(lines, log), "repo-logs")
+    publishing.write_repo_logs(logs, f"{version}/logs")
+    rejected = log.where("kind = 'rejected'").select("segment", "line_no", "error")
+    rejected.join(lines, ["segment", "line_no"]).write.parquet(f"{version}/rejected")
+    placed = logs.where("repo is not null").select("segment", "line_no", "repo", "position", publishing.log_name(F.col("repo")).alias("log"))
+    placed.write.parquet(f"{version}/index")
+    write_pointer(spark, out, version)
+    return spark.read.parquet(f"{read_pointer(spark, out)['version']}/index").drop("log")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from culdesac.operators import harvest
 from culdesac.operators import transcripts as tr
 from culdesac.plans import tables
 from culdesac.session import work_folder
@@ -14,6 +15,10 @@ def _turns(spark: SparkSession, folder: str) -> DataFrame:
     return tables.load_spread(spark, folder, "transcript_turns")
 
 
+def _session_turns(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.load_spread(spark, folder, "session_turns").withColumn("task_id", F.lit(None).cast("string"))
+
+
 def extract_abandoned(spark: SparkSession, folder: str) -> DataFrame:
     """Abandoned approaches found in every transcript."""
     return tr.extract_abandoned(_turns(spark, folder))
@@ -36,5 +41,9 @@ def reentry_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def path_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Which files and folders are traps: the share of sessions there that gave an approach up."""
-    turns = tables.load_spread(spark, folder, "session_turns").withColumn("task_id", F.lit(None).cast("string"))
-    return tr.path_failure_rates(turns)
+    return tr.path_failure_rates(_session_turns(spark, folder))
+
+
+def harvest_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Log what agents gave up in their sessions, unless the repo has it on record."""
+    return harvest.harvest_sessions(_session_turns(spark, folder), tables.store(spark, folder, "harvest"))

@@ -107,15 +107,11 @@ def _entry_errors() -> Column:
     return F.concat_ws(",", *checks)
 
 
-def parse_log(lines: DataFrame) -> DataFrame:
-    """Classify every non-blank log line as an entry, a resolution marker or a reject.
+def _checked_lines(lines: DataFrame) -> DataFrame:
+    """Every non-blank line with its JSON types ``t_*``, its typed values and the entry rules it breaks.
 
-    Output columns are :data:`LOG_COLUMNS`.  A line is a marker when it is one JSON
-    object whose ``_resolved`` is truthy and whose ``id`` is a string; an entry when it
-    is an object without a truthy ``_resolved`` that passes the entry rules; anything
-    else is rejected with a reason in ``error``.  Absent keys read as NULL and unknown
-    keys are ignored.  The work is a chain of narrow projections: no shuffle.  Each
-    stage reads the flat columns of the one before, so every key is looked up once.
+    The work is a chain of narrow projections: no shuffle.  Each stage reads the flat columns of the one before, so
+    every key is looked up once.
     """
     text = trim_space(F.col("line"))
     base = lines.select("segment", "line_no", text.alias("_text")).where(F.col("_text") != "")
@@ -145,7 +141,19 @@ def parse_log(lines: DataFrame) -> DataFrame:
         F.coalesce(J.is_truthy(F.col("v__resolved")), F.lit(False)).alias("marker_flag"),
         F.coalesce(J.is_truthy(F.col("v_resolved")), F.lit(False)).alias("resolved_flag"),
     )
-    checked = flat.select("*", _entry_errors().alias("errors"))
+    return flat.select("*", _entry_errors().alias("errors"))
+
+
+def parse_log(lines: DataFrame) -> DataFrame:
+    """Classify every non-blank log line as an entry, a resolution marker or a reject.
+
+    Output columns are :data:`LOG_COLUMNS`.  A line is a marker when it is one JSON
+    object whose ``_resolved`` is truthy and whose ``id`` is a string; an entry when it
+    is an object without a truthy ``_resolved`` that passes the entry rules; anything
+    else is rejected with a reason in ``error``.  Absent keys read as NULL and unknown
+    keys are ignored.
+    """
+    checked = _checked_lines(lines)
     has_id = F.col("s_id").isNotNull()
     kind = (
         F.when(~F.col("is_object"), F.lit("rejected"))
@@ -189,6 +197,27 @@ def parse_log(lines: DataFrame) -> DataFrame:
     return classified.select(F.inline(F.array(F.struct(*columns))))
 
 
+def unstamped_entries(lines: DataFrame) -> DataFrame:
+    """Entries that :func:`parse_log` rejects only for want of an id or of a valid ``created_at``.
+
+    Output: ``segment``, ``line_no``, the entry's fields with a NULL ``id`` where it has none, ``resolved`` and ``resolved_at`` as
+    the line gives them, and the trimmed ``text`` of lines without an id.
+    """
+    stamp_rules = F.array(F.lit("id_not_string"), F.lit("created_at_invalid"))
+    no_id = F.coalesce(F.col("t_id") == "VOID", F.lit(True))
+    only_stamps = (F.col("errors") != "") & (F.size(F.array_except(F.split("errors", ","), stamp_rules)) == 0)
+    found = _checked_lines(lines).where(
+        F.col("is_object") & ~F.col("marker_flag") & only_stamps & (no_id | F.col("s_id").isNotNull())
+    ).select(
+        "segment", "line_no", F.col("s_id").alias("id"), F.col("s_repo").alias("repo"), F.col("s_path").alias("path"),
+        F.col("s_approach").alias("approach"), F.col("s_reason").alias("reason"), F.col("turns").alias("turns_wasted"),
+        F.col("s_agent").alias("agent"), F.col("s_version").alias("version"), F.col("s_task_id").alias("task_id"),
+        F.col("resolved_flag").alias("resolved"), F.col("resolved_ts").alias("resolved_at"),
+    )
+    texts = lines.select("segment", "line_no", trim_space(F.col("line")).alias("text"))
+    return found.join(texts, ["segment", "line_no"]).withColumn("text", F.when(F.col("id").isNull(), F.col("text")))
+
+
 def count_log_entries(lines: DataFrame) -> DataFrame:
     """One row, ``entry_lines``: non-blank lines that are not resolution markers.
 
@@ -202,24 +231,12 @@ def count_log_entries(lines: DataFrame) -> DataFrame:
     return lines.agg(F.count_if((text != "") & ~marker).cast(T.LongType()).alias("entry_lines"))
 
 
-def entry_json(cols: dict[str, Column] | None = None) -> Column:
-    """JSON text of an entry row without NULL fields (``ignoreNullFields``)."""
-    c = cols or {}
-
-    def pick(name: str) -> Column:
-        return c.get(name, F.col(name))
-
+def entry_json(*more: Column) -> Column:
+    """JSON text of an entry row without NULL fields (``ignoreNullFields``); ``more`` fields follow its own."""
     struct = F.struct(
-        pick("id").alias("id"),
-        pick("repo").alias("repo"),
-        pick("path").alias("path"),
-        pick("approach").alias("approach"),
-        pick("reason").alias("reason"),
-        pick("turns_wasted").alias("turns_wasted"),
-        pick("agent").alias("agent"),
-        pick("version").alias("version"),
-        pick("task_id").alias("task_id"),
-        J.iso_text(pick("created_at")).alias("created_at"),
+        "id", "repo", "path", "approach", "reason", "turns_wasted", "agent", "version", "task_id",
+        J.iso_text(F.col("created_at")).alias("created_at"),
+        *more,
     )
     return F.to_json(struct, {"ignoreNullFields": "true"})
 

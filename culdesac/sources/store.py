@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from culdesac.sources.log import read_log_tables, read_text_log
 
 #: One row for each request.  ``key`` tells requests of a job apart, ``place`` orders their lines, ``line`` is what
-#: the log gets, and ``input`` keeps a rejected request as JSON.
+#: the log gets, and ``input`` keeps a rejected request, or where an accepted one came from, as JSON.
 LEDGER_DDL = (
     "key string, place bigint, accepted boolean, errors array<string>, id string, repo string, at timestamp, "
     "line string, input string"
