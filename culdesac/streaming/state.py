@@ -7,11 +7,10 @@ its entry, or arbitrarily late, still applies.  There is no watermark: log order
 not time, decides, and no id may ever be dropped for lateness.  Use the RocksDB
 state store provider for large logs.
 
-Every micro-batch hands the ids it changed to ``foreachBatch``, which upserts them
-into a snapshot table on shared storage.  The snapshot is split into hash buckets of
-``id`` and a batch rewrites only the buckets it touches.  Each write is keyed by the
-batch id, so a batch that Spark replays after a failure rewrites the same files and
-nothing is applied twice; the checkpoint records progress and state.
+Every micro-batch appends the rows of the ids it changed to a table on shared storage, where the
+newest row of an id counts; it neither reads nor rewrites what is there.  :func:`compact_state` merges the changes into a
+new base, as a job of its own, whenever readers should have less to merge.  Each write is keyed by the batch id, so a
+batch that Spark replays after a failure writes the same files again and nothing is applied twice.
 """
 
 from __future__ import annotations
@@ -26,65 +25,37 @@ from culdesac.operators.replay import replay_aggregate, state_from_aggregate
 from culdesac.sources.log import count_log_entries, parse_log
 from culdesac.sources.store import committed_folders
 
-SNAPSHOT_BUCKETS = 64
-
-
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("id"), F.lit(SNAPSHOT_BUCKETS)).alias("bucket")
-
-
-class Snapshot:
-    """A state table made of numbered versions; ``versions/<n>/`` holds the whole
-    table after batch ``n`` as hash buckets of ``id``.  Untouched buckets are copied
-    by reference: each version lists its bucket folders in a small manifest."""
+class StateTable:
+    """A state table kept as appended changes: ``changes/<n>`` has the rows that batch ``n`` changed, and ``base/<n>`` all
+    rows as of batch ``n``.  Nothing is removed, so readers of an older base aren't disturbed."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _manifests(self) -> list[str]:
-        return committed_folders(self.spark, f"{self.root}/manifests")
+    def _batches(self, kind: str) -> list[int]:
+        return sorted(int(f.rpartition("/")[2]) for f in committed_folders(self.spark, f"{self.root}/{kind}"))
 
-    def manifest(self, before: int | None = None) -> DataFrame | None:
-        """The latest manifest ``(bucket, path)`` of a version below ``before``."""
-        found = []
-        for m in self._manifests():
-            n = int(m.rstrip("/").rsplit("/", 1)[-1])
-            if before is None or n < before:
-                found.append((n, m))
-        if not found:
-            return None
-        return self.spark.read.parquet(max(found)[1])
+    def append(self, batch_id: int, changed: DataFrame) -> None:
+        """Add the new rows of the ids that a batch changed, one row for each."""
+        changed.select(*schema.STATE_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/changes/{batch_id}")
 
     def read(self, before: int | None = None) -> DataFrame:
-        man = self.manifest(before)
-        if man is None:
-            return self.spark.createDataFrame([], schema.STATE_DDL)
-        paths = [r["path"] for r in man.collect()]
+        """The newest row of every id, or what it was ``before`` a batch: the last base and the changes since."""
+        known = {kind: [n for n in self._batches(kind) if before is None or n < before] for kind in ("base", "changes")}
+        base = known["base"][-1:]
+        paths = [f"{self.root}/base/{n}" for n in base] + [f"{self.root}/changes/{n}" for n in known["changes"] if not base or n > base[0]]
         if not paths:
             return self.spark.createDataFrame([], schema.STATE_DDL)
-        return self.spark.read.parquet(*paths).select(*schema.STATE_COLUMNS)
-
-    def upsert(self, batch_id: int, changed: DataFrame) -> DataFrame:
-        """Replace the rows of ``changed`` ids; returns the rows they replaced."""
-        base_manifest = self.manifest(before=batch_id)
-        old = self.read(before=batch_id)
-        touched = [r["bucket"] for r in changed.select(_bucket()).distinct().collect()]
-        previous = old.join(changed.select("id"), "id", "left_semi")
-        rewritten = (
-            old.where(_bucket().isin(touched)).join(changed.select("id"), "id", "left_anti")
-            .unionByName(changed.select(*schema.STATE_COLUMNS))
-        )
-        target = f"{self.root}/data/{batch_id}"
-        rewritten.select("*", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(target)
-        new_entries = [(b, f"{target}/bucket={b}") for b in touched]
-        keep = [] if base_manifest is None else [
-            (r["bucket"], r["path"]) for r in base_manifest.collect() if r["bucket"] not in touched
-        ]
-        self.spark.createDataFrame(keep + new_entries, "bucket int, path string").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(f"{self.root}/manifests/{batch_id}")
-        return previous
+        batch = F.element_at(F.split("_metadata.file_path", "/"), -2).cast("bigint")
+        rows = self.spark.read.schema(schema.STATE_DDL).parquet(*paths).select("id", F.struct(*schema.STATE_COLUMNS).alias("row"), batch.alias("batch"))
+        return rows.groupBy("id").agg(F.max_by("row", "batch").alias("row")).select("row.*")
+
+    def compact(self) -> None:
+        """Write a base as of the last batch, unless there is one.  The stream may go on meanwhile."""
+        last = self._batches("changes")[-1:]
+        if last and last[0] not in self._batches("base"):
+            self.read(before=last[0] + 1).write.mode("overwrite").parquet(f"{self.root}/base/{last[0]}")
 
 
 def _start(df: DataFrame, mode: str, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -94,26 +65,23 @@ def _start(df: DataFrame, mode: str, handler, checkpoint: str, available_now: bo
 
 
 def stream_state(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the state snapshot under ``out`` current as log lines stream in.
+    """Keep the state table under ``out`` current as log lines stream in.
 
     ``lines`` is a streaming DataFrame of ``(segment, line_no, line)``.  Read the result
     with :func:`read_stream_state`.
     """
-    snapshot = Snapshot(lines.sparkSession, f"{out}/state")
+    table = StateTable(lines.sparkSession, f"{out}/state")
     agg = replay_aggregate(parse_log(lines))
+    return _start(agg, "update", lambda batch, n: table.append(n, state_from_aggregate(batch)), checkpoint, available_now)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        changed = state_from_aggregate(batch)
-        if not changed.isEmpty():
-            snapshot.upsert(batch_id, changed)
-        batch.unpersist()
 
-    return _start(agg, "update", upsert, checkpoint, available_now)
+def read_stream_state(spark: SparkSession, out: str) -> DataFrame:
+    return StateTable(spark, f"{out}/state").read()
 
 
-def read_stream_state(spark: SparkSession, out: str) -> DataFrame:
-    return Snapshot(spark, f"{out}/state").read()
+def compact_state(spark: SparkSession, out: str) -> None:
+    """Merge the changes that a stream has appended under ``out``, so that later reads have less to merge."""
+    StateTable(spark, f"{out}/state").compact()
 
 
 def _repo_parts(rows: DataFrame, sign: int) -> DataFrame:
@@ -127,20 +95,21 @@ def _repo_parts(rows: DataFrame, sign: int) -> DataFrame:
 def stream_repo_totals(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep per-repo totals current as the log grows.
 
-    Each batch upserts the changed ids into a state snapshot, then moves their old
+    Each batch looks up the changed ids in a state table, appends their new rows, and moves their old
     contribution out of the totals and their new one in, so a rewrite that changes an
     entry's repo or turns is reflected; repos left with no entries disappear.  The
     totals table (one row per repo) is rewritten per batch under its batch id.
     """
     spark = lines.sparkSession
-    snapshot = Snapshot(spark, f"{out}/state")
+    table = StateTable(spark, f"{out}/state")
     agg = replay_aggregate(parse_log(lines))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         changed = state_from_aggregate(batch)
         if not changed.isEmpty():
-            previous = snapshot.upsert(batch_id, changed)
+            table.append(batch_id, changed)
+            previous = table.read(before=batch_id).join(changed.select("id"), "id", "left_semi")
             before = _latest_totals(spark, out, batch_id)
             delta = _repo_parts(changed, 1).unionByName(_repo_parts(previous, -1))
             merged = before.unionByName(delta).groupBy("repo").agg(

@@ -10,6 +10,7 @@ import tempfile
 from logs import entry, lines, marker
 from culdesac.operators import ingest
 from culdesac.operators.briefing import turn_counter
+from culdesac.operators.insights import repo_totals
 from culdesac.operators.replay import current_state
 from culdesac.sources.log import parse_log
 from culdesac.sources.snapshots import ReplaySnapshot
@@ -94,6 +95,33 @@ def test_state_stream_survives_restart(spark):
     assert got == want
 
 
+def test_streams_read_appended_changes_before_and_after_compaction(spark, tmp_path):
+    # Rewrites move entries to another repo, one marker comes before its entry, and the last batch repeats an old line.
+    batches = [
+        [entry("a", repo="o/x", turns_wasted=2), entry("b", repo="o/x"), marker("c")],
+        [entry("a", repo="o/y", turns_wasted=5), entry("c", repo="o/y", turns_wasted=1)],
+        [marker("b"), entry("a", repo="o/y", turns_wasted=5)],
+    ]
+    source, out, totals = (str(tmp_path / name) for name in ("log", "state", "totals"))
+    seen = []
+    for n, texts in enumerate(batches):
+        part = lines(spark, texts, f"s{n}")
+        part.coalesce(1).write.mode("append").parquet(source)
+        seen.append(part)
+        for start, folder in ((state_streams.stream_state, out), (state_streams.stream_repo_totals, totals)):
+            start(spark.readStream.schema(part.schema).parquet(source), folder, f"{folder}-checkpoint").awaitTermination()
+        log = seen[0]
+        for more in seen[1:]:
+            log = log.union(more)
+        expected = current_state(parse_log(log))
+        for _ in range(2):
+            assert sorted(map(tuple, state_streams.read_stream_state(spark, out).collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+            if n == 1:
+                state_streams.compact_state(spark, out)
+        got = state_streams.read_stream_repo_totals(spark, totals)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, repo_totals(expected).select(*got.columns).collect()))
+
+
 def test_turn_stream_carries_counters_over_a_restart(spark, tmp_path):
     r = random.Random(1)
     # Half of all calls are those of one store; another one never starts a session.
