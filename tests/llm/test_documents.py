@@ -146,6 +146,22 @@ def test_quality_of_held_out_documents(spark, table, unique):
     assert np.mean([(scores[i] >= 0.5) == good(i) for i in scores if i % 4 == 0]) > 0.9
 
 
+def plain_quality(net: quality.Network, text: str | None) -> float:
+    """The network's score by one loop over the chunks of a text."""
+    data = (text or "").encode()
+    data += bytes(max(8 - len(data), len(data) % 2))
+    chunks = [np.concatenate([net.bytes[b] for b in data[i : i + 8]]) @ net.filters for i in range(0, len(data) - 7, 2)]
+    strongest = np.tanh(np.max(chunks, axis=0))
+    return 1 / (1 + np.exp(-(strongest @ net.weights[:-1] + net.weights[-1])))
+
+
+def test_quality_scores_equal_a_plain_loop(table, unique):
+    net = quality.Network.fresh(11)
+    texts = {r[0]: r[1] for r in unique}
+    got = {r["doc_id"]: r["score"] for r in quality.score(table(unique), net, ["doc_id"]).collect()}
+    assert got == pytest.approx({i: plain_quality(net, t) for i, t in texts.items()}, abs=1e-5) and len(set(got.values())) > 5
+
+
 def test_long_texts_are_convolved_in_slices(monkeypatch):
     net, text = quality.Network.fresh(1), np.random.default_rng(2).integers(0, 256, 5001, dtype=np.uint8).tobytes()
     whole = net.pooled(text)
@@ -153,6 +169,29 @@ def test_long_texts_are_convolved_in_slices(monkeypatch):
     assert np.allclose(whole[0], net.pooled(text)[0]) and (whole[1] == net.pooled(text)[1]).all()
 
 
+def plain_language(model: language.Model, text: str) -> tuple[str, float]:
+    """A prediction from every run of two to four bytes in each word with a space at both ends."""
+    lowered = re.sub(rb"[^a-z\x80-\xff]", b" ", re.sub(rb"[A-Z]", lambda m: m[0].lower(), text.encode()))
+    vectors = []
+    for word in lowered.split(b" "):
+        for size in (2, 3, 4) if word else ():
+            for i in range(len(word) + 3 - size):
+                number = int.from_bytes((b" " + word + b" ")[i : i + size], "little")
+                vectors.append(model.buckets[(number * (2654435761 + 2 * (size - 2)) % 2**32) >> 17])
+    z = np.exp(np.mean(vectors, axis=0) @ model.output * model.warmth)
+    return model.languages[int(z.argmax())], float(z.max() / z.sum())
+
+
+def test_language_scores_equal_plain_averages(table, unique):
+    r = np.random.default_rng(5)
+    model = language.Model(["de", "en", "fr"], r.normal(0, 1, (language.BUCKETS, language.WIDTH)), r.normal(0, 1, (language.WIDTH, 3)), 3.0)
+    got = {x["doc_id"]: (x["lang_pred"], x["score"]) for x in language.identify(table(unique), model, ["doc_id"]).collect()}
+    for doc_id, text, *_ in unique:
+        lang, score = plain_language(model, text) if text and re.search(r"[^\W\d_]", text) else ("und", 0.0)
+        assert got[doc_id] == (lang, pytest.approx(score, abs=1e-6))
+    assert len({lang for lang, _ in got.values()}) == 4
+
+
 def test_languages_of_held_out_documents(table, unique):
     # Made-up languages: one writes every text backwards.
     made = [(i, (r[1] or "")[:: 1 if i % 2 else -1].replace("a", "zu" if i % 2 else "a"), "en" if i % 2 else "fr", "s", 1, None, None) for i, r in enumerate(unique * 3)]
