@@ -43,6 +43,26 @@ def test_blocks_lose_no_entry(spark, monkeypatch):
         assert got.get(q, []) == [id_ for _, id_ in sorted(scored)[:k]]
 
 
+def test_a_block_with_most_of_the_best_entries(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "ENTRIES_PER_BLOCK", 40)
+    blocks = 400 // 40 + 1
+    ids = spark.range(10_000).selectExpr("concat('e', id) as id", f"pmod(xxhash64(concat('e', id)), {blocks}) as block")
+    together = [r["id"] for r in ids.where("block = 3").limit(60).collect()]
+    others = [r["id"] for r in ids.where("block <> 3").limit(340).collect()]
+    rows = [(i, ["a"], [2.0 + n]) for n, i in enumerate(together)] + [(i, ["a"], [1.0]) for i in others]
+    entries = spark.createDataFrame(rows, "id string, words array<string>, weights array<double>").selectExpr(
+        "*", "string(null) as repo", "string(null) as path", "string(null) as agent", "timestamp(null) as created_at", "false as resolved")
+    asked = spark.createDataFrame([(1, ["a"], 50, None, None, None, False), (2, ["a"], 1, None, None, None, False)],
+                                  "question long, words array<string>, k int, scope_repo string, f_path string, f_agent string, incl boolean")
+    sent = []
+    ranked = ranking._ranked
+    monkeypatch.setattr(ranking, "_ranked", lambda e, q, *rest: sent.append([r["most"] for r in q.collect()]) or ranked(e, q, *rest))
+    found = ranking.best_entries(entries, asked, newest_first=False).orderBy("question", "rank").collect()
+    assert [r["id"] for r in found] == [*together[:-51:-1], together[-1]]
+    # Blocks first return a share of what is asked for; only the question that needs more is asked again.
+    assert max(sent[0]) < 50 and sent[1:] == [[50]]
+
+
 def test_history_across_segments(spark):
     first = lines(spark, [marker("b"), entry("a", "x"), entry("a", "y", path="p"), "broken"], "s1")
     later = lines(spark, [entry("a", "y", path="p"), marker("a"), entry("b"), entry("a", "z", path="p")], "s2")
