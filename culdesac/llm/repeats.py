@@ -22,7 +22,7 @@ _WORDS_AT_ONCE = 1 << 20
 def _packed(docs: DataFrame) -> DataFrame:
     """Compressed texts, which are moved to their candidates in that form."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        press = zstandard.ZstdCompressor(level=1)
+        press = zstandard.ZstdCompressor(level=3)
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([press.compress(x.as_py()) for x in batch["text"]], pa.binary())], ["doc_id", "packed"])
 
@@ -96,6 +96,20 @@ def _parts(texts: DataFrame, window: int, length: int, name_bits: int) -> DataFr
     return parts if length == window else parts.drop("second")
 
 
+def _matched(parts: DataFrame, repeated: DataFrame, whole: bool) -> DataFrame:
+    """``(doc_id, run)`` of the parts whose names are repeated.
+
+    Whole windows each have a run of their own, so while rows are moved, the second name stands where the run's length was.
+    """
+    if not whole:
+        return parts.join(repeated, "name").select("doc_id", "run")
+    low_half = F.lit((1 << 32) - 1)
+    places = parts.select("doc_id", "name", (F.col("run") - 1 + F.col("second").bitwiseAND(low_half)).alias("place"))
+    wanted = repeated.select("name", F.col("second").bitwiseAND(low_half).alias("low"))
+    same = (places["name"] == wanted["name"]) & (places["place"].bitwiseAND(low_half) == wanted["low"])
+    return places.join(wanted, same).select("doc_id", (F.col("place") - F.col("low") + 1).alias("run"))
+
+
 def repeated_windows(docs: DataFrame, window: int, shortest: int = 18, name_bits: int = 64) -> DataFrame:
     """``(doc_id, open)``: runs of windows of ``window`` words that also start elsewhere.
 
@@ -112,7 +126,7 @@ def repeated_windows(docs: DataFrame, window: int, shortest: int = 18, name_bits
         parts = stored(_parts(texts, window, length, name_bits if length == window else min(name_bits, PART_BITS)), f"parts-of-{length}-words", "zstd")
         names = ["name", "second"] if length == window else ["name"]
         repeated = stored(parts.groupBy(*names).count().where("count > 1").select(*names), "repeated-parts")
-        runs = parts.join(repeated, names).groupBy("doc_id").agg(F.collect_list("run").alias("open"))
+        runs = _matched(parts, repeated, length == window).groupBy("doc_id").agg(F.collect_list("run").alias("open"))
         if length < window:
             packed = _packed(docs)
             texts = packed.join(runs, packed["doc_id"].eqNullSafe(runs["doc_id"])).select(packed["doc_id"], "packed", "open")
