@@ -13,6 +13,8 @@ LEAF = 256
 CHILDREN = 16
 #: Nodes this far below the root are leaves of any size.
 DEEPEST = 24
+#: Pairs of a query and a node, or of a query and a vector, that are looked at together.  This bounds the memory of a search.
+PAIRS_AT_ONCE = 2 << 20
 
 
 class CoverTree:
@@ -68,9 +70,19 @@ class CoverTree:
         """``(query, vector, product)``: each query's ``k`` largest inner products from ``low`` to ``high``.
 
         ``fits(queries, vectors)`` says as a table which vectors a query may find.  Of equal products those with smaller
-        ``names`` come first.  Nodes outside a query's window are skipped level by level; then each
-        query takes its leaves from the best bound on, until no other can hold anything better.
+        ``names`` come first.  Queries are answered some at a time, fewer the more leaves the tree has.
         """
+        step = max(1, PAIRS_AT_ONCE // max(len(self.leaves), LEAF))
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for start in range(0, len(queries), step):
+            some = slice(start, start + step)
+            query, vector, product = self._search(queries[some], low[some], high[some], k, lambda asking, members, start=start: fits(asking + start, members), names)
+            found.append((query + start, vector, product))
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+    def _search(self, queries: np.ndarray, low: np.ndarray, high: np.ndarray, k: int, fits, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Nodes outside a query's window are skipped level by level; then each query takes
+        its leaves from the best bound on, until no other can hold anything better."""
         lengths = np.sqrt(np.square(queries).sum(axis=1))
         unit = queries / np.maximum(lengths, 1e-300)[:, None]
         scale = lengths * self.length
@@ -92,7 +104,7 @@ class CoverTree:
         least, done, step = low.astype(np.float64), 0, 1
         while len(query):
             now = turn < done + step
-            found = _best(k, names, found, self._products(queries, least, high, fits, query[now], node[now]))
+            found = _best(k, names, found, self._products(queries, least, high, k, fits, names, query[now], node[now]))
             full = np.bincount(found[0], minlength=len(queries)) == k
             last = np.flatnonzero(np.r_[found[0][1:] != found[0][:-1], True]) if len(found[0]) else found[0]
             last = last[full[found[0][last]]]
@@ -102,16 +114,19 @@ class CoverTree:
             done, step = done + step, step * 2
         return found
 
-    def _products(self, queries, least, high, fits, query, node) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All products within the window of the given pairs of a query and a leaf, computed exactly."""
+    def _products(self, queries, least, high, k, fits, names, query, node) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ``k`` largest products within its window that each query has in each of the given leaves, computed exactly."""
         out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         order = np.argsort(node, kind="stable")
-        for some in np.split(order, np.flatnonzero(np.diff(node[order])) + 1):
-            if len(some):
-                asking, members = query[some], self.leaves[node[some[0]]]
+        for same in np.split(order, np.flatnonzero(np.diff(node[order])) + 1):
+            members = self.leaves[node[same[0]]] if len(same) else same
+            step = max(1, PAIRS_AT_ONCE // max(len(members), 1))
+            for start in range(0, len(same), step):
+                asking = query[same[start : start + step]]
                 products = queries[asking] @ self.vectors[members].T
                 i, j = np.nonzero((products >= least[asking, None]) & (products <= high[asking, None]) & fits(asking, members))
-                out.append((asking[i], members[j], products[i, j]))
+                found = (asking[i], members[j], products[i, j])
+                out.append(_best(k, names, found) if len(i) > k * len(asking) else found)
         return tuple(map(np.concatenate, zip(*out, strict=True)))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -107,3 +108,19 @@ def test_negatives_equal_a_plain_loop(spark, vectors):
 
 def test_no_negatives_in_an_empty_table(spark, vectors):
     assert hard_negatives(spark.createDataFrame(vectors, SCHEMA).limit(0), "embedding", F.lit(True)).count() == 0
+
+
+def test_memory_of_a_search_does_not_grow_with_its_queries(monkeypatch):
+    monkeypatch.setattr("culdesac.llm.cover_tree.LEAF", 8)
+    monkeypatch.setattr("culdesac.llm.cover_tree.PAIRS_AT_ONCE", 1 << 15, raising=False)
+    r = np.random.default_rng(1)
+    vectors = r.integers(-99, 99, (2000, 8)).astype(float)
+    tree, queries = CoverTree(vectors), np.repeat(vectors, 2, axis=0)
+    low, high = np.full(len(queries), -np.inf), np.full(len(queries), np.inf)
+    tracemalloc.start()
+    query, _, product = tree.search(queries, low, high, 3, lambda asking, members: np.ones((len(asking), len(members)), bool), np.arange(2000))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 << 20
+    assert query.tolist() == np.repeat(np.arange(4000), 3).tolist()
+    assert product.reshape(-1, 3).tolist() == (-np.sort(-(queries @ vectors.T), axis=1)[:, :3]).tolist()
