@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import random
+from datetime import UTC, datetime
+
+import pyarrow as pa
 
 from culdesac.operators import ranking
 from culdesac.operators.experiments import experiment_table
@@ -63,6 +66,36 @@ def test_a_block_with_most_of_the_best_entries(spark, monkeypatch):
     assert max(sent[0]) < 50 and sent[1:] == [[50]]
 
 
+def test_the_newest_of_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "ENTRIES_PER_BLOCK", 40)
+    r = random.Random(4)
+    times = [None, *(datetime(2025, 1, day, tzinfo=UTC) for day in range(1, 6))]
+    entries = [(f"e{i:03}", r.choice(times), ["a", "b"][:r.randint(1, 2)]) for i in range(400)]
+    table = spark.createDataFrame(entries, "id string, created_at timestamp, words array<string>").selectExpr(
+        "*", "transform(words, w -> 1D) as weights", "string(null) as repo", "string(null) as path", "string(null) as agent", "false as resolved")
+    questions = [(n, asked, k, None, None, None, False) for n, (asked, k) in enumerate((a, k) for a in (["a", "b"], ["b"], None) for k in (3, 30, 390))]
+    found = ranking.best_entries(table, spark.createDataFrame(
+        questions, "question long, words array<string>, k int, scope_repo string, f_path string, f_agent string, incl boolean"), newest_first=True)
+    got = {}
+    for row in found.orderBy("question", "rank").collect():
+        got.setdefault(row["question"], []).append(row["id"])
+    for q, asked, k, *_ in questions:
+        scored = [(-len({*(asked or ())} & {*held}), -at.timestamp() if at else 0, id_) for id_, at, held in entries]
+        assert got[q] == [id_ for score, _, id_ in sorted(scored) if score or asked is None][:k]
+
+
+def test_a_block_returns_nothing_after_the_bound():
+    at = pa.array([datetime(2025, 1, 1, tzinfo=UTC)] * 9, pa.timestamp("us", "UTC"))
+    text = pa.nulls(9, pa.string())
+    entries = pa.table({"id": [f"e{i}" for i in range(9)], "repo": text, "path": text, "agent": text, "created_at": at, "resolved": [False] * 9,
+                        "words": [["a"]] * 9, "weights": [[3.0 if i == 8 else 2.0 if i % 2 else 1.0] for i in range(9)]})
+    one = pa.nulls(1, pa.string())
+    asked = pa.table({"question": [1], "words": [["a"]], "k": pa.array([9], pa.int32()), "scope_repo": one, "f_path": one, "f_agent": one, "incl": [False],
+                      "most": pa.array([9], pa.int32()), "bound": [2.0], "bound_time": at[:1], "bound_id": ["e4"]})
+    for newest_first in (False, True):
+        assert ranking._best_of_block(newest_first, entries, asked)["id"].to_pylist() == ["e8", "e1", "e3"]
+
+
 def test_history_across_segments(spark):
     first = lines(spark, [marker("b"), entry("a", "x"), entry("a", "y", path="p"), "broken"], "s1")
     later = lines(spark, [entry("a", "y", path="p"), marker("a"), entry("b"), entry("a", "z", path="p")], "s2")
